@@ -23,7 +23,7 @@ def usable_matches(matches: DataFrame, lookup: TraitLookup) -> tuple[DataFrame,
     lineup = lineup_from_match()
     ok = F.forall(lineup, lambda x: x.isNotNull() & lookup.is_known(x))
     used = matches.filter(ok)
-    first_bad = F.filter(lineup, lambda x: x.isNull() | ~lookup.is_known(x))[0]
+    first_bad = F.try_element_at(F.filter(lineup, lambda x: x.isNull() | ~lookup.is_known(x)), F.lit(1))
     quarantine = matches.filter(~ok).select(
         *matches.columns,
         F.when(F.exists(lineup, lambda x: x.isNull()), F.lit("null_slot"))
