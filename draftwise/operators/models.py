@@ -12,6 +12,8 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -113,3 +115,57 @@ def lineup_scorer(model, lookup: TraitLookup, scale: float = 1.0, out_col: str =
         return out.select(*cols, (vector_to_array(F.col("_probability"))[1] * F.lit(scale)).alias(out_col))
 
     return score
+
+
+def network_layers(model: MultilayerPerceptronClassificationModel) -> list[tuple]:
+    """The network's layers as ``(weights (in, out), bias (out,))`` NumPy pairs.
+
+    MLlib stores each layer as a column-major ``(out, in)`` matrix followed by
+    its bias; hidden layers use the sigmoid and the output layer the softmax.
+    """
+    sizes = list(model.getLayers())
+    flat = model.weights.toArray()
+    layers, off = [], 0
+    for n_in, n_out in zip(sizes[:-1], sizes[1:]):
+        w = np.ascontiguousarray(flat[off : off + n_in * n_out].reshape(n_in, n_out))
+        off += n_in * n_out
+        b = flat[off : off + n_out].copy()
+        off += n_out
+        layers.append((w, b))
+    return layers
+
+
+def vectorized_lineup_scorer(model: MultilayerPerceptronClassificationModel, lookup: TraitLookup, scale: float = 1.0,
+                             out_col: str = "win_probability") -> Scorer:
+    """The same scorer as ``lineup_scorer``, evaluated in Arrow batches.
+
+    MLlib evaluates the network one row at a time; here each Arrow batch of
+    lineups becomes one matrix and goes through the network with NumPy matrix
+    products. The weights and the trait table (about 1 MB) are broadcast once.
+    Used where many lineups are scored repeatedly, as in the lineup search.
+    """
+    spark = SparkSession.getActiveSession()
+    table = np.zeros((max(lookup.ids, default=0) + 1, 50))
+    for cid in lookup.ids:
+        table[cid] = [float(c) for c in lookup._digits[cid]]
+    shared = spark.sparkContext.broadcast((network_layers(model), table))
+
+    @F.pandas_udf("double")
+    def positive(lineups: pd.Series) -> pd.Series:
+        layers, traits = shared.value
+        if len(lineups) == 0:
+            return pd.Series([], dtype="float64")
+        ids = np.stack(lineups.to_numpy()).astype(np.int64)
+        x = traits[ids].reshape(len(ids), -1)
+        for k, (w, b) in enumerate(layers):
+            x = x @ w + b
+            if k < len(layers) - 1:
+                x = 1.0 / (1.0 + np.exp(-x))
+        x = x - x.max(axis=1, keepdims=True)
+        e = np.exp(x)
+        return pd.Series(e[:, 1] / e.sum(axis=1) * scale)
+
+    def score(df: DataFrame) -> DataFrame:
+        return df.withColumn(out_col, positive(F.col("lineup")))
+
+    return score
