@@ -101,7 +101,7 @@ def recommend_last_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = trait_lookup(spark, data_dir)
     return dr.recommend_last_pick(
         read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup),
-        team_scorer(spark, data_dir, lookup=lookup),
+        team_scorer(spark, data_dir, lookup=lookup, vectorized=True),
     )
 
 
@@ -109,4 +109,4 @@ def best_completion_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best completion, by brute force, of search drafts with one or two open slots."""
     lookup = trait_lookup(spark, data_dir)
     completions = dr.exhaustive_completions(read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup))
-    return dr.best_completion(completions, team_scorer(spark, data_dir, lookup=lookup))
+    return dr.best_completion(completions, team_scorer(spark, data_dir, lookup=lookup, vectorized=True))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,19 +46,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+# Part of every derived-state key; raise it when a change alters what stored
+# models, search generations or stream commits contain, so no run resumes from
+# state written by a different version of a job.
+STATE_VERSION = "1"
+
+
 def derived_path(spark: SparkSession, kind: str, *keys: str) -> str:
     """A stable folder under the shared root for one kind of derived output.
 
-    The keys (for example the input folder) are hashed so that outputs of
-    different inputs never collide and a rerun finds its earlier output.
+    The keys (for example the input folder) are hashed with the state version
+    so that outputs of different inputs never collide and a rerun finds its
+    earlier output.
     """
-    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join((STATE_VERSION, *keys)).encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/draftwise/{kind}/{digest}"
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.removeprefix("file:"))

@@ -26,15 +26,37 @@ def commit(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
-def committed_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """One committed folder per batch id (optionally only batches before ``before``)."""
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/_commits")
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def latest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """The newest compacted base covering only batches before ``before``: ``(upto, path)``."""
+    bases = _log(spark, f"{root.rstrip('/')}/_bases")
+    if bases is None:
+        return None
+    if before is not None:
+        bases = bases.filter(F.col("upto") < before)
+    rows = bases.orderBy(F.col("upto").desc(), F.col("path").desc()).limit(1).collect()
+    return (int(rows[0]["upto"]), rows[0]["path"]) if rows else None
+
+
+def committed_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders holding the table as of the batches before ``before`` (all when None):
+    the newest compacted base, then one commit per later batch id."""
+    log = _log(spark, f"{root.rstrip('/')}/_commits")
+    if log is None:
         return []
+    base = latest_base(spark, root, before)
     if before is not None:
         log = log.filter(F.col("batch_id") < before)
-    return [r[0] for r in log.groupBy("batch_id").agg(F.max("path")).orderBy("batch_id").select("max(path)").collect()]
+    if base is not None:
+        log = log.filter(F.col("batch_id") > base[0])
+    paths = [r[0] for r in log.groupBy("batch_id").agg(F.max("path").alias("p")).orderBy("batch_id").select("p").collect()]
+    return ([base[1]] if base is not None else []) + paths
 
 
 def read_commits(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
@@ -44,6 +66,27 @@ def read_commits(spark: SparkSession, root: str, schema: str, before: int | None
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact(spark: SparkSession, root: str, schema: str, keys: list[str], order: list[str]) -> str | None:
+    """Merge every committed batch into one base folder (one row per key).
+
+    Later reads start from the base, so the work of a micro-batch no longer
+    grows with the number of earlier batches. Commits stay in place; the base
+    only shortcuts them. Returns the base folder, or None when nothing is
+    committed.
+    """
+    log = _log(spark, f"{root.rstrip('/')}/_commits")
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id")).collect()[0][0]
+    merged = merge_latest(read_commits(spark, root, schema, before=upto + 1), keys, order)
+    path = f"{root.rstrip('/')}/base={upto:010d}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(int(upto), path)], "upto bigint, path string").write.mode("append").parquet(
+        f"{root.rstrip('/')}/_bases"
+    )
+    return path
+
+
 def merge_latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` columns (partial aggregate)."""
     value_cols = [c for c in rows.columns if c not in keys]

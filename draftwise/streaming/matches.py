@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from draftwise.functions.slots import SLOT_COLUMNS
 from draftwise.operators import ingest as ing
 from draftwise.operators.picks import to_picks
-from draftwise.streaming.commits import commit, merge_latest, read_commits
+from draftwise.streaming.commits import commit, compact, merge_latest, read_commits
 
 MATCH_ROW_SCHEMA = (
     "game_id bigint, " + ", ".join(f"{c} int" for c in SLOT_COLUMNS) + ", fetched_at timestamp, body string"
@@ -82,6 +82,15 @@ def run_match_stream(stream: DataFrame, root: str) -> None:
     query.awaitTermination()
 
 
+def compact_matches(spark: SparkSession, root: str) -> str | None:
+    """Merge the committed match batches into a base so later batches read less.
+
+    Only the match rows are compacted: champion deltas are summed, and a sum
+    over all batches is already what readers need.
+    """
+    return compact(spark, _paths(root)["matches"], MATCH_ROW_SCHEMA, ["game_id"], ["fetched_at", "body"])
+
+
 def match_table(spark: SparkSession, root: str) -> DataFrame:
     """The upserted match table: one row per game, its newest valid response."""
     rows = read_commits(spark, _paths(root)["matches"], MATCH_ROW_SCHEMA)

@@ -28,3 +28,33 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), d, sql)
+
+
+def test_approx_distinct_players_within_bound(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    approx = {r[0]: r[1] for r in ingest.approx_distinct_players_per_champion(spark, sf_mid).collect()}
+    exact = {
+        r[0]: r[1]
+        for r in ingest.ingest_player_picks(spark, sf_mid).groupBy("champion_id").agg(F.count_distinct("summoner_id")).collect()
+    }
+    assert set(approx) == set(exact)
+    for k, v in exact.items():
+        assert abs(approx[k] - v) <= 0.15 * v
+
+
+def test_approx_mastery_quantiles_rank_bound(spark, sf_mid):
+    latest = ingest.mastery_latest(spark, sf_mid).collect()
+    values = {}
+    for r in latest:
+        values.setdefault(r["champion_id"], []).append(r["points"])
+    got = {r["champion_id"]: r for r in ingest.approx_mastery_quantiles(spark, sf_mid).collect()}
+    assert set(got) == set(values)
+    for cid, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[cid]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            lo = sum(1 for v in vs if v < got[cid][col])
+            hi = sum(1 for v in vs if v <= got[cid][col])
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

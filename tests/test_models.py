@@ -152,3 +152,23 @@ def test_train_logistic(spark, sf_small):
     first, second = models.load_logistic(spark, sf_small)
     assert first.getMaxIter() == 10 and first.getRegParam() == 0.01
     assert second.getMaxIter() == 30 and second.getRegParam() == 0.1 and second.getThreshold() == 0.55
+
+
+def test_held_out_accuracy_law(spark, sf_mid):
+    row = models.evaluate_team_model(spark, sf_mid).collect()[0]
+    assert row["n_test"] >= 1000
+    assert row["accuracy"] >= 0.60
+    logistic = models.train_logistic(spark, sf_mid)
+    acc = logistic.selectExpr("avg(cast(prediction = label as double))").collect()[0][0]
+    assert logistic.count() >= 1000 and acc >= 0.60
+
+
+def test_vectorized_scorer_matches_mllib(spark, sf_small, fitted):
+    from draftwise.operators.models import lineup_scorer, vectorized_lineup_scorer
+
+    model, _, lookup, _ = fitted
+    lineups = models.complete_drafts(spark.read.parquet(f"{sf_small}/drafts.parquet"), lookup)
+    a = {r[0]: r[1] for r in lineup_scorer(model, lookup)(lineups).select("request_id", "win_probability").collect()}
+    b = {r[0]: r[1] for r in vectorized_lineup_scorer(model, lookup)(lineups).select("request_id", "win_probability").collect()}
+    assert a.keys() == b.keys() and a
+    assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
