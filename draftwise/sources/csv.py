@@ -13,7 +13,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     trait strings and exact long ids. Rows with extra trailing fields (a row
     ending in a comma) are read in permissive mode rather than dropped.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -36,7 +41,8 @@ def read_id_column(spark: SparkSession, path: str, index: int, as_long: bool = F
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: list[str] | None = None) -> None:
-    """Write header CSV with standard quoting. Fails when ``path`` already exists.
+    """Write header CSV with standard quoting, keeping outer spaces of values.
+    Fails when ``path`` already exists.
 
     Parts are written in parallel. ``order_by`` range-partitions and sorts the
     rows so that the part files, read in name order, hold the rows in that
@@ -47,4 +53,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: lis
                                    *order_by).sortWithinPartitions(*order_by)
     elif single_file:
         df = df.coalesce(1)
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
