@@ -88,14 +88,26 @@ class TraitLookup:
         """``map<int, string>`` of champion id to its 50 trait digits."""
         return self._map(self._digits)
 
+    def traits_map(self) -> Column:
+        """``map<int, array<double>>`` of champion id to its 50 trait flags."""
+        ids = list(self._digits)
+        if not ids:
+            return F.create_map().cast("map<int,array<double>>")
+        return F.map_from_arrays(
+            F.array(*[F.lit(c) for c in ids]),
+            F.array(*[F.array(*[F.lit(float(x)) for x in self._digits[c]]) for c in ids]),
+        )
+
     def flag_counts_map(self) -> Column:
-        """``map<int, string>`` of champion id to a comma list of its ten per-flag
-        ability counts (each 0-5)."""
-        counts = {
-            cid: ",".join(str(sum(int(d[10 * a + f]) for a in range(5))) for f in range(N_FLAGS))
-            for cid, d in self._digits.items()
-        }
-        return self._map(counts)
+        """``map<int, array<int>>`` of champion id to its ten per-flag ability counts (each 0-5)."""
+        ids = list(self._digits)
+        if not ids:
+            return F.create_map().cast("map<int,array<int>>")
+        counts = [[sum(int(self._digits[c][10 * a + f]) for a in range(5)) for f in range(N_FLAGS)] for c in ids]
+        return F.map_from_arrays(
+            F.array(*[F.lit(c) for c in ids]),
+            F.array(*[F.array(*[F.lit(v) for v in row]) for row in counts]),
+        )
 
     def is_known(self, champion_id: Column) -> Column:
         return champion_id.isin(self.ids) if self.ids else F.lit(False)
@@ -106,14 +118,12 @@ class TraitLookup:
         Index ``50 * slot + 10 * ability + flag``. Every element of ``lineup``
         must be a known champion; callers filter first.
         """
-        m = self.digits_map()
-        text = F.concat_ws("", F.transform(lineup, lambda x: F.element_at(m, x)))
-        return F.transform(F.split(text, ""), lambda c: c.cast("double"))
+        m = self.traits_map()
+        return F.flatten(F.transform(lineup, lambda x: F.element_at(m, x)))
 
     def flag_counts(self, champion_id: Column) -> Column:
         """Per-flag ability counts (ten ints, 0-5) of one champion."""
-        m = self.flag_counts_map()
-        return F.transform(F.split(F.element_at(m, champion_id), ","), lambda c: c.cast("int"))
+        return F.element_at(self.flag_counts_map(), champion_id)
 
 
 def known_ids(champions: DataFrame) -> list[int]:

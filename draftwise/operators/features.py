@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftwise.functions.hashing import hash64, uniform
+from draftwise.functions.payloads import computed_once
 from draftwise.functions.slots import FAIL_COLUMNS, SLOT_COLUMNS, WIN_COLUMNS, lineup_from_match
 from draftwise.operators.catalog import N_FLAGS, TraitLookup
 
@@ -74,25 +75,28 @@ def capped_sample(rows: DataFrame, n: int = 30000, seed: int = 0) -> DataFrame:
 
 
 def trait_flag_sides(used: DataFrame, lookup: TraitLookup) -> DataFrame:
-    """Per used match row and flag, each side's advantage: ``flag, diff, won``."""
+    """Per used match row and flag, each side's advantage: ``flag, diff, won``.
+
+    A side's count for flag f is the number of its five champions' abilities
+    with f set; the per-champion counts come from the inlined catalog.
+    """
 
     def side_counts(cols):
-        per_champion = [lookup.flag_counts(F.col(c)) for c in cols]
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(N_FLAGS - 1)),
-            lambda f: per_champion[0][f] + per_champion[1][f] + per_champion[2][f] + per_champion[3][f] + per_champion[4][f],
+        arrays = F.array(*[lookup.flag_counts(F.col(c)) for c in cols])
+        zeros = F.array_repeat(F.lit(0), N_FLAGS)
+        return F.aggregate(arrays, zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+    diffs = computed_once(used, F.zip_with(side_counts(WIN_COLUMNS), side_counts(FAIL_COLUMNS), lambda a, b: a - b).alias("_d"))
+    sides = F.flatten(
+        F.transform(
+            F.col("_d"),
+            lambda d, f: F.array(
+                F.struct(f.alias("flag"), d.alias("diff"), F.lit(True).alias("won")),
+                F.struct(f.alias("flag"), (-d).alias("diff"), F.lit(False).alias("won")),
+            ),
         )
-
-    w = side_counts(WIN_COLUMNS)
-    l = side_counts(FAIL_COLUMNS)
-    sides = F.transform(
-        F.sequence(F.lit(0), F.lit(N_FLAGS - 1)),
-        lambda f: F.array(
-            F.struct(f.alias("flag"), (w[f] - l[f]).alias("diff"), F.lit(True).alias("won")),
-            F.struct(f.alias("flag"), (l[f] - w[f]).alias("diff"), F.lit(False).alias("won")),
-        ),
     )
-    return used.select(F.inline(F.flatten(sides)))
+    return diffs.select(F.inline(sides))
 
 
 def trait_flag_win_rates(matches: DataFrame, lookup: TraitLookup) -> DataFrame:

@@ -17,6 +17,7 @@ from draftwise.functions.payloads import (
     MASTERY_SCHEMA,
     MATCH_SCHEMA,
     MATCHLIST_SCHEMA,
+    computed_once,
     failed,
     is_json_array,
     is_json_object,
@@ -119,8 +120,6 @@ def parse_matches(payloads: DataFrame) -> DataFrame:
     that order. ``seats`` holds, per participant, its participant id, champion,
     side outcome (``Win``/``Fail`` of its team) and normalised position.
     """
-    j = parse(F.col("body"), MATCH_SCHEMA)
-    parsed = payloads.select("*", j.alias("_j"))
     teams = F.col("_j.teams")
     seats = F.transform(
         F.col("_j.participants"),
@@ -138,7 +137,10 @@ def parse_matches(payloads: DataFrame) -> DataFrame:
         & (F.size(F.array_distinct(keys)) == 10)
         & (F.size(F.array_intersect(keys, expected)) == 10)
     )
-    shape_ok = is_json_object(F.col("body")) & teams.isNotNull() & (F.coalesce(F.size(F.col("_j.participants")), F.lit(-1)) == 10)
+    shape_ok = (
+        is_json_object(F.col("body")) & F.col("_j.teams").isNotNull()
+        & (F.coalesce(F.size(F.col("_j.participants")), F.lit(-1)) == 10)
+    )
     outcome = (
         F.when(failed(F.col("status"), F.col("body")), F.lit("failed"))
         .when(~shape_ok, F.lit("malformed"))
@@ -146,7 +148,9 @@ def parse_matches(payloads: DataFrame) -> DataFrame:
         .when(~key_ok, F.lit("bad_roles"))
         .otherwise(F.lit("valid"))
     )
-    return parsed.withColumn("_seats", seats).withColumn("outcome", outcome).select(
+    parsed = computed_once(payloads, parse(F.col("body"), MATCH_SCHEMA).alias("_j"))
+    parsed = computed_once(parsed, seats.alias("_seats"))
+    return parsed.withColumn("outcome", outcome).select(
         *payloads.columns,
         "outcome",
         F.col("_seats").alias("seats"),
