@@ -63,54 +63,57 @@ def collect_bounded(df: DataFrame, max_rows: int = MAX_INLINE_CHAMPIONS) -> list
     return rows
 
 
+def int_array_sql(values) -> str:
+    """SQL text of an ``array<int>`` literal."""
+    return "CAST(array(" + ", ".join(str(int(v)) for v in values) + ") AS array<int>)"
+
+
 class TraitLookup:
-    """Trait strings of valid champions, inlined into plans as a literal map.
+    """Trait flags of valid champions, inlined into plans as literal maps.
 
     The catalog is a small, bounded dimension (checked on construction), so
     lookups are plain map expressions evaluated inside each task: no join, no
-    shuffle of wide feature rows.
+    shuffle of wide feature rows. Each literal is built once, as SQL text, and
+    reused by every expression that needs it.
     """
 
     def __init__(self, catalog: DataFrame):
         rows = collect_bounded(catalog.select("champion_id", "traits"))
         self.ids = sorted(int(r["champion_id"]) for r in rows)
         self._digits = {int(r["champion_id"]): "".join(str(int(d)) for d in r["traits"]) for r in rows}
+        self._cache: dict[str, Column] = {}
 
-    def _map(self, values: dict[int, object]) -> Column:
-        keys = list(values)
-        if not keys:
-            return F.create_map().cast("map<int,string>")
-        return F.map_from_arrays(
-            F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(values[k]) for k in keys])
-        )
+    def _literal(self, name: str, sql: str) -> Column:
+        if name not in self._cache:
+            self._cache[name] = F.expr(sql)
+        return self._cache[name]
 
-    def digits_map(self) -> Column:
-        """``map<int, string>`` of champion id to its 50 trait digits."""
-        return self._map(self._digits)
+    def _map_sql(self, values: dict[int, str], value_type: str) -> str:
+        if not values:
+            return f"CAST(map() AS map<int,{value_type}>)"
+        keys = ", ".join(str(k) for k in values)
+        vals = ", ".join(values.values())
+        return f"map_from_arrays(CAST(array({keys}) AS array<int>), CAST(array({vals}) AS array<{value_type}>))"
+
+    def known_array(self) -> Column:
+        """``array<int>`` of the valid champion ids."""
+        return self._literal("known", int_array_sql(self.ids))
+
+    def is_known(self, champion_id: Column) -> Column:
+        return F.array_contains(self.known_array(), champion_id)
 
     def traits_map(self) -> Column:
         """``map<int, array<double>>`` of champion id to its 50 trait flags."""
-        ids = list(self._digits)
-        if not ids:
-            return F.create_map().cast("map<int,array<double>>")
-        return F.map_from_arrays(
-            F.array(*[F.lit(c) for c in ids]),
-            F.array(*[F.array(*[F.lit(float(x)) for x in self._digits[c]]) for c in ids]),
-        )
+        vals = {c: "array(" + ", ".join(f"{d}.0D" for d in self._digits[c]) + ")" for c in self.ids}
+        return self._literal("traits", self._map_sql(vals, "array<double>"))
 
     def flag_counts_map(self) -> Column:
         """``map<int, array<int>>`` of champion id to its ten per-flag ability counts (each 0-5)."""
-        ids = list(self._digits)
-        if not ids:
-            return F.create_map().cast("map<int,array<int>>")
-        counts = [[sum(int(self._digits[c][10 * a + f]) for a in range(5)) for f in range(N_FLAGS)] for c in ids]
-        return F.map_from_arrays(
-            F.array(*[F.lit(c) for c in ids]),
-            F.array(*[F.array(*[F.lit(v) for v in row]) for row in counts]),
-        )
-
-    def is_known(self, champion_id: Column) -> Column:
-        return champion_id.isin(self.ids) if self.ids else F.lit(False)
+        vals = {
+            c: "array(" + ", ".join(str(sum(int(self._digits[c][10 * a + f]) for a in range(5))) for f in range(N_FLAGS)) + ")"
+            for c in self.ids
+        }
+        return self._literal("flag_counts", self._map_sql(vals, "array<int>"))
 
     def features(self, lineup: Column) -> Column:
         """500 doubles: the ten champions' 50 traits in lineup order.

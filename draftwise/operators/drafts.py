@@ -13,30 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftwise.functions.slots import OPEN, ROLES
-from draftwise.operators.catalog import TraitLookup, collect_bounded
+from draftwise.operators.catalog import TraitLookup, collect_bounded, int_array_sql
 from draftwise.operators.models import Scorer
 
 
 class PoolLookup:
-    """Each role's champion pool (catalog champions only), sorted ascending."""
+    """Each role's champion pool (catalog champions only), sorted ascending,
+    inlined as literal arrays built once."""
 
     def __init__(self, pools: DataFrame, lookup: TraitLookup):
         rows = collect_bounded(pools.select("role", "champion_id").distinct(), 5 * 20_000)
         known = set(lookup.ids)
         self.by_role = {r: sorted({int(x["champion_id"]) for x in rows if x["role"] == r and x["champion_id"] in known}) for r in ROLES}
+        arrays = ", ".join(int_array_sql(self.by_role[r]) for r in ROLES)
+        names = ", ".join(f"'{r}'" for r in ROLES)
+        self._by_slot = F.expr(f"array({arrays})")
+        self._by_name = F.expr(f"map_from_arrays(array({names}), array({arrays}))")
 
     def role_pool(self, role: Column) -> Column:
         """``array<int>`` pool of a role name column."""
-        m = F.map_from_arrays(
-            F.array(*[F.lit(r) for r in ROLES]),
-            F.array(*[F.array(*[F.lit(i) for i in self.by_role[r]]).cast("array<int>") for r in ROLES]),
-        )
-        return F.element_at(m, role)
+        return F.element_at(self._by_name, role)
 
     def slot_pool(self, slot: Column) -> Column:
         """Pool of slot ``s``: the pool of role ``s mod 5``."""
-        arr = F.array(*[F.array(*[F.lit(i) for i in self.by_role[r]]).cast("array<int>") for r in ROLES])
-        return F.element_at(arr, (slot % 5) + 1)
+        return F.element_at(self._by_slot, (slot % 5) + 1)
 
 
 def draft_validation(drafts: DataFrame, known: list[int]) -> DataFrame:

@@ -140,7 +140,8 @@ def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_matches(spark: SparkSession, data_dir: str, table_root: str, quarantine_path: str) -> DataFrame:
     """Upsert validated games into the match table at ``table_root`` by game id
-    and append the rejected responses, with their reason, to the quarantine.
+    and write the rejected responses, with their reason, to ``quarantine_path``
+    (a new folder for each run).
 
     The first run starts the table from the stored match archive. Rerunning
     with the same responses replaces the same games and adds no duplicates.
@@ -149,7 +150,7 @@ def run_ingest_matches(spark: SparkSession, data_dir: str, table_root: str, quar
     if current_version(spark, table_root) is None:
         upsert_by_key(spark, table_root, read_table(spark, data_dir, "matches"), ["game_id"])
     upsert_by_key(spark, table_root, matches, ["game_id"])
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return read_upserted(spark, table_root)
 
 

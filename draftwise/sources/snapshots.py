@@ -1,7 +1,7 @@
 """Dated snapshots and keyed upserts over Parquet tables.
 
 Snapshots are partitioned by ``run_date``; a rerun of the same date replaces
-only that partition (dynamic partition overwrite). Upserts rewrite the target
+that date for readers (newest recorded attempt wins). Upserts rewrite the target
 as a new version folder, so a failed run never leaves a half-written table
 behind and readers keep the last complete version.
 """
@@ -22,26 +22,42 @@ def snapshot_name(run_date: dt.date, kind: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, kind: str, run_date: dt.date | str) -> str:
-    """Write ``df`` under ``root/kind/run_date=<date>``; reruns replace that date only."""
+    """Write ``df`` as the ``run_date`` snapshot of ``root/kind``; returns its folder.
+
+    Each write goes to a new attempt folder ``run_date=<date>/attempt=<id>`` and
+    is then recorded in ``_manifest``; readers see only the newest recorded
+    attempt of each date, so a rerun of a date replaces it without deleting
+    anything and a failed write is never visible.
+    """
     if isinstance(run_date, str):
         run_date = dt.date.fromisoformat(run_date)
-    path = f"{root.rstrip('/')}/{kind}"
-    (
-        df.withColumn("run_date", F.lit(run_date.isoformat()).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(path)
-    )
+    base = f"{root.rstrip('/')}/{kind}"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    path = f"{base}/run_date={run_date.isoformat()}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    df.sparkSession.createDataFrame([(run_date.isoformat(), path)], "run_date string, path string").write.mode(
+        "append"
+    ).parquet(f"{base}/_manifest")
     return path
 
 
 def read_snapshot(spark: SparkSession, root: str, kind: str, run_date: dt.date | str | None = None) -> DataFrame:
-    """Read a snapshot table, optionally one run date (pruned to that partition)."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{kind}")
+    """The newest attempt of each run date (or of one date), with a ``run_date`` column."""
+    base = f"{root.rstrip('/')}/{kind}"
+    manifest = spark.read.parquet(f"{base}/_manifest")
     if run_date is not None:
-        df = df.filter(F.col("run_date") == F.lit(str(run_date)).cast("date"))
-    return df
+        manifest = manifest.filter(F.col("run_date") == str(run_date))
+    latest = manifest.groupBy("run_date").agg(F.max("path").alias("path")).collect()
+    parts = [
+        spark.read.parquet(r["path"]).withColumn("run_date", F.lit(r["run_date"]).cast("date"))
+        for r in sorted(latest, key=lambda r: r["run_date"])
+    ]
+    if not parts:
+        raise FileNotFoundError(f"no snapshot of {base}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
