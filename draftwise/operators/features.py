@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftwise.functions.hashing import hash64, uniform
-from draftwise.functions.payloads import computed_once
+from draftwise.functions.materialize import computed_once
 from draftwise.functions.slots import FAIL_COLUMNS, SLOT_COLUMNS, WIN_COLUMNS, lineup_from_match
 from draftwise.operators.catalog import N_FLAGS, TraitLookup
 

@@ -17,12 +17,12 @@ from draftwise.functions.payloads import (
     MASTERY_SCHEMA,
     MATCH_SCHEMA,
     MATCHLIST_SCHEMA,
-    computed_once,
     failed,
     is_json_array,
     is_json_object,
     parse,
 )
+from draftwise.functions.materialize import computed_once
 from draftwise.functions.slots import ROLES
 
 POSITIONS = tuple(r.upper() for r in ROLES)
