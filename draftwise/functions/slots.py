@@ -21,11 +21,6 @@ SLOT_COLUMNS = WIN_COLUMNS + FAIL_COLUMNS
 OPEN = 0
 
 
-def role_of_slot(slot: Column) -> Column:
-    """Role name of a slot index 0-9."""
-    return F.element_at(F.array(*[F.lit(r) for r in ROLES]), (slot % 5) + 1)
-
-
 def lineup_from_match(won_first: bool = True) -> Column:
     """The ten slot columns of a match row as an ``array<int>`` lineup."""
     cols = SLOT_COLUMNS if won_first else FAIL_COLUMNS + WIN_COLUMNS
@@ -46,7 +41,3 @@ def pick_structs() -> Column:
         ]
     )
 
-
-def slot_at(lineup: Column, slot: int) -> Column:
-    """Element ``slot`` (0-based) of a lineup, null when the lineup is shorter."""
-    return F.try_element_at(lineup, F.lit(slot + 1))

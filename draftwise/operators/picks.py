@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from draftwise.functions.slots import FAIL_COLUMNS, ROLES, SLOT_COLUMNS, WIN_COLUMNS, pick_structs
 
 
-def to_picks(matches: DataFrame) -> DataFrame:
-    """Ten pick rows per match row: ``game_id, slot, role, won, champion_id``.
+def to_picks(matches: DataFrame, keep: tuple[str, ...] = ("game_id",)) -> DataFrame:
+    """Ten pick rows per match row: the ``keep`` columns, ``slot, role, won, champion_id``.
 
     Slots 0-4 are the winning side (``won`` true), 5-9 the losing side. Null
     slots are kept, and repeated match rows give their picks again. One scan
     and a generator, no union of ten projections.
     """
-    return matches.select("game_id", F.inline(pick_structs())).select(
-        "game_id", "slot", "role", "won", "champion_id"
-    )
+    return matches.select(*keep, F.inline(pick_structs())).select(*keep, "slot", "role", "won", "champion_id")
 
 
 def side_lineups(matches: DataFrame, won: bool = True) -> DataFrame:
