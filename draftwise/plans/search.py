@@ -40,6 +40,11 @@ class SearchContext:
             )
         return self._scorer
 
+    @property
+    def scorer_probability(self):
+        """The same network as ``scorer``, giving ``win_probability`` instead of fitness."""
+        return team_scorer(self.spark, self.data_dir, lookup=self.lookup, vectorized=True)
+
     def seeded(self) -> tuple[DataFrame, DataFrame]:
         return gs.seed_population(self.drafts, self.pools, self.config.size, self.config.seed)
 

@@ -146,3 +146,12 @@ def test_search_resumes_after_a_stop(spark, ctx, scratch_dir, monkeypatch):
     _check_lineups(ctx, rows)
     votes = gs.slot_votes(solutions, ctx.drafts).groupBy("request_id", "slot").agg(F.sum("votes").alias("v"))
     assert {r["v"] for r in votes.collect()} == {100}
+    # on drafts with one or two open slots the search can match, never beat, brute force
+    from draftwise.operators import drafts as dr
+
+    completions = dr.exhaustive_completions(ctx.drafts.select("request_id", "lineup"), ctx.lookup, ctx.pools)
+    best = {r["request_id"]: r["win_probability"] for r in dr.best_completion(completions, ctx.scorer_probability).collect()}
+    top = {r["request_id"]: r["fitness"] for r in solutions.filter("rank = 1").collect()}
+    assert best and set(best) <= set(top)
+    for req, p in best.items():
+        assert top[req] <= p * 10000 + 1e-6
