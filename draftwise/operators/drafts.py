@@ -9,7 +9,7 @@ no join against the pools and no shuffle of the drafts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.slots import OPEN, ROLES
@@ -128,6 +128,24 @@ def recommend_last_pick(drafts: DataFrame, lookup: TraitLookup, pools: PoolLooku
     )
 
 
+def candidate_ranking(drafts: DataFrame, lookup: TraitLookup, pools: PoolLookup, scorer: Scorer, k: int = 5) -> DataFrame:
+    """The ``k`` best eligible champions of each last-pick draft, ranked from 1.
+
+    Ranking is by win probability, ties to the lower champion id; the window
+    is partitioned by request and sees at most one role pool of rows.
+    """
+    cands = draft_candidates(drafts, lookup, pools).withColumn(
+        "lineup", fill_slot(F.col("lineup"), F.col("open_slot"), F.col("champion_id"))
+    )
+    order = Window.partitionBy("request_id").orderBy(F.col("win_probability").desc(), F.col("champion_id"))
+    return (
+        scorer(cands)
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= k)
+        .select("request_id", "rank", "role", "champion_id", "win_probability")
+    )
+
+
 def search_drafts(drafts: DataFrame, lookup: TraitLookup) -> DataFrame:
     """Drafts with ten non-null elements, at least one 0, and distinct valid
     catalog champions elsewhere; adds ``open_slots`` (0-based indexes)."""

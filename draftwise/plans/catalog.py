@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftwise.operators import catalog as cat
 from draftwise.operators import features as feat
-from draftwise.plans._sql import VALID_CHAMPIONS_CTE
+from draftwise.plans._sql import PICKS_CTE, VALID_CHAMPIONS_CTE
 from draftwise.sources.tables import read_table
 
 
@@ -139,3 +140,36 @@ def capped_sample(spark: SparkSession, data_dir: str, n: int = 30000, seed: int
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 1234) -> DataFrame:
     """Training examples tagged ``train`` or ``test`` by a seeded hash of the game id."""
     return feat.train_test_split(training_examples(spark, data_dir), (0.8, 0.2), seed).select("game_id", "label", "part")
+
+
+def champion_trait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid champion's 50 trait flags beside its picks and win rate.
+
+    Champions never picked get zero counts and a null win rate.
+    """
+    from draftwise.operators.picks import to_picks
+    from draftwise.operators.stats import outcome_counts
+
+    counts = outcome_counts(to_picks(read_table(spark, data_dir, "matches")))
+    return load_champion_catalog(spark, data_dir).join(counts, "champion_id", "left").select(
+        "champion_id",
+        "name",
+        "traits",
+        F.coalesce(F.col("count_total"), F.lit(0)).alias("count_total"),
+        F.coalesce(F.col("count_win"), F.lit(0)).alias("count_win"),
+        (F.col("count_win") / F.col("count_total")).alias("rate_win"),
+    )
+
+
+CHAMPION_TRAIT_PROFILE_SQL = f"""
+WITH {VALID_CHAMPIONS_CTE}, {PICKS_CTE},
+counts AS (
+  SELECT champion_id, count(*) AS count_total, count(*) FILTER (WHERE won) AS count_win
+  FROM picks WHERE champion_id IS NOT NULL GROUP BY champion_id
+)
+SELECT CAST(v.champion_id AS INT) AS champion_id, v.name,
+       list_transform(string_split(v.p || v.q || v.w || v.e || v.r, ''), lambda x: CAST(x AS INT)) AS traits,
+       CAST(coalesce(c.count_total, 0) AS BIGINT) AS count_total, CAST(coalesce(c.count_win, 0) AS BIGINT) AS count_win,
+       c.count_win / c.count_total AS rate_win
+FROM valid_champions v LEFT JOIN counts c ON c.champion_id = v.champion_id
+"""

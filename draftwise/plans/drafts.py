@@ -110,3 +110,12 @@ def best_completion_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = trait_lookup(spark, data_dir)
     completions = dr.exhaustive_completions(read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup))
     return dr.best_completion(completions, team_scorer(spark, data_dir, lookup=lookup, vectorized=True))
+
+
+def candidate_ranking(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five best eligible champions, with win probabilities, of every last-pick draft."""
+    lookup = trait_lookup(spark, data_dir)
+    return dr.candidate_ranking(
+        read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup),
+        team_scorer(spark, data_dir, lookup=lookup, vectorized=True), k,
+    )

@@ -13,6 +13,7 @@ CASES = [
     ("training_examples", catalog.training_examples, catalog.TRAINING_EXAMPLES_SQL),
     ("trait_flag_win_rates", catalog.trait_flag_win_rates, catalog.TRAIT_FLAG_WIN_RATES_SQL),
     ("one_hot_encode", catalog.one_hot_encode, catalog.ONE_HOT_ENCODE_SQL),
+    ("champion_trait_profile", catalog.champion_trait_profile, catalog.CHAMPION_TRAIT_PROFILE_SQL),
 ]
 
 

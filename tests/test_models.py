@@ -172,3 +172,17 @@ def test_vectorized_scorer_matches_mllib(spark, sf_small, fitted):
     b = {r[0]: r[1] for r in vectorized_lineup_scorer(model, lookup)(lineups).select("request_id", "win_probability").collect()}
     assert a.keys() == b.keys() and a
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_candidate_ranking_agrees_with_recommendation(spark, sf_small):
+    ranked = drafts.candidate_ranking(spark, sf_small).collect()
+    best = {r["request_id"]: (r["champion_id"], r["win_probability"]) for r in drafts.recommend_last_pick(spark, sf_small).collect()}
+    firsts = {r["request_id"]: (r["champion_id"], r["win_probability"]) for r in ranked if r["rank"] == 1}
+    assert firsts == best
+    per = {}
+    for r in ranked:
+        per.setdefault(r["request_id"], []).append((r["rank"], r["win_probability"]))
+    for rows in per.values():
+        rows.sort()
+        assert [k for k, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:]))
