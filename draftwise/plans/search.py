@@ -179,21 +179,20 @@ def run_search(ctx: SearchContext, root: str | None = None) -> tuple[DataFrame,
     done = _progress(spark, root)
     if "solutions" in done:
         return spark.read.parquet(done["solutions"]), spark.read.parquet(done["unfillable"])
-    if "unfillable" not in done:
+    if "unfillable" not in done or _generation_name(-1) not in done:
         population, unfillable = ctx.seeded()
-        _persist(spark, root, "unfillable", unfillable)
+        if "unfillable" not in done:
+            _persist(spark, root, "unfillable", unfillable)
+        if _generation_name(-1) not in done:
+            _persist(spark, root, _generation_name(-1), gs.score_population(population, ctx.scorer))
         done = _progress(spark, root)
-    if _generation_name(-1) not in done:
-        population = _persist(spark, root, _generation_name(-1), gs.score_population(ctx.seeded()[0], ctx.scorer))
-    start = -1
-    for g in range(ctx.config.generations):
-        if _generation_name(g) in done:
-            start = g
-    population = spark.read.parquet(done.get(_generation_name(start)) or _progress(spark, root)[_generation_name(start)])
+    start = max(g for g in range(-1, ctx.config.generations) if _generation_name(g) in done)
+    population = spark.read.parquet(done[_generation_name(start)])
     for g in range(start + 1, ctx.config.generations):
-        population = _persist(spark, root, _generation_name(g), gs.generation_step(population, g, ctx.pools, ctx.scorer, ctx.config))
+        step = gs.generation_step(population, g, ctx.pools, ctx.scorer, ctx.config)
+        population = _persist(spark, root, _generation_name(g), step)
     solutions = _persist(spark, root, "solutions", gs.top_solutions(population, ctx.config.size))
-    return solutions, spark.read.parquet(_progress(spark, root)["unfillable"])
+    return solutions, spark.read.parquet(done["unfillable"])
 
 
 def search_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
