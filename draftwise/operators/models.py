@@ -95,6 +95,17 @@ def published(spark: SparkSession, root: str, name: str) -> str | None:
     return rows[0][0] if rows else None
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows evenly over every core before CPU-bound scoring.
+
+    Lineups are small rows, so partitions sized by bytes would put a whole
+    batch of drafts (or all completions fanned out from a few drafts) into a
+    handful of tasks; a round-robin shuffle of the ten-id rows is cheap next
+    to evaluating the network.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def lineup_scorer(model, lookup: TraitLookup, scale: float = 1.0, out_col: str = "win_probability") -> Scorer:
     """A scorer: adds ``out_col`` = ``scale`` x P(slots 0-4 win) for each ``lineup``.
 
@@ -105,7 +116,7 @@ def lineup_scorer(model, lookup: TraitLookup, scale: float = 1.0, out_col: str =
 
     def score(df: DataFrame) -> DataFrame:
         cols = df.columns
-        feats = df.withColumn("_features", array_to_vector(lookup.features(F.col("lineup"))))
+        feats = spread_over_cores(df).withColumn("_features", array_to_vector(lookup.features(F.col("lineup"))))
         model_in = model.copy()
         model_in.setFeaturesCol("_features")
         model_in.setPredictionCol("_prediction")
@@ -166,6 +177,6 @@ def vectorized_lineup_scorer(model: MultilayerPerceptronClassificationModel, loo
         return pd.Series(e[:, 1] / e.sum(axis=1) * scale)
 
     def score(df: DataFrame) -> DataFrame:
-        return df.withColumn(out_col, positive(F.col("lineup")))
+        return spread_over_cores(df).withColumn(out_col, positive(F.col("lineup")))
 
     return score

@@ -241,8 +241,14 @@ def generation_step(population: DataFrame, generation: int, pools: PoolLookup, s
     copy the non-breeding mature as immature, age, then survive.
 
     New individuals get ids from ``(generation + 1) * ID_STRIDE``.
+
+    The population is hash-partitioned by request over every core first: a
+    population is small in bytes but costly per row, so byte-sized shuffle
+    partitions would run a generation in a few tasks. Every per-request window
+    and aggregate below reuses this partitioning.
     """
     cols = population.columns
+    population = population.repartition(population.sparkSession.sparkContext.defaultParallelism, "request_id")
     split = breeding_split(population, config.share, generation in config.all_breed_generations)
     breeders = split.filter("breeds").drop("breeds")
     copied = split.filter(~F.col("breeds")).drop("breeds")
