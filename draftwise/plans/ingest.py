@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from draftwise.functions.time import utc_day, utc_day_of_millis
 from draftwise.operators import ingest as ing
 from draftwise.sources.snapshots import read_upserted, upsert_by_key, current_version, write_snapshot
 from draftwise.sources.tables import read_table
@@ -245,7 +246,7 @@ def quality_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of stored match responses by validation outcome."""
     return quality_outcomes(spark, data_dir).groupBy(
-        F.to_date("fetched_at").alias("day"), "outcome"
+        utc_day(F.col("fetched_at")).alias("day"), "outcome"
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("game_id").alias("distinct_games"))
 
 
@@ -260,7 +261,7 @@ FROM outcomes GROUP BY 1, 2
 def daily_pick_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily picks and wins of each champion over the valid games."""
     picks = ing.seat_picks(_kept_games(spark, data_dir)).withColumn(
-        "day", F.to_date(F.timestamp_millis("game_creation"))
+        "day", utc_day_of_millis(F.col("game_creation"))
     )
     counts = picks.groupBy("day", "champion_id").agg(
         F.count(F.lit(1)).alias("picks"), F.count_if("won").alias("wins")

@@ -58,3 +58,16 @@ def test_approx_mastery_quantiles_rank_bound(spark, sf_mid):
             lo = sum(1 for v in vs if v < got[cid][col])
             hi = sum(1 for v in vs if v <= got[cid][col])
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf_mid):
+    from tests.helpers import spark_rows
+
+    want = spark_rows(ingest.ingest_quality_report(spark, sf_mid))
+    want_trend = spark_rows(ingest.daily_pick_trend(spark, sf_mid))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert spark_rows(ingest.ingest_quality_report(spark, sf_mid)) == want
+        assert spark_rows(ingest.daily_pick_trend(spark, sf_mid)) == want_trend
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
