@@ -147,13 +147,15 @@ def network_layers(model: MultilayerPerceptronClassificationModel) -> list[tuple
 
 
 def vectorized_lineup_scorer(model: MultilayerPerceptronClassificationModel, lookup: TraitLookup, scale: float = 1.0,
-                             out_col: str = "win_probability") -> Scorer:
+                             out_col: str = "win_probability", spread: bool = True) -> Scorer:
     """The same scorer as ``lineup_scorer``, evaluated in Arrow batches.
 
     MLlib evaluates the network one row at a time; here each Arrow batch of
     lineups becomes one matrix and goes through the network with NumPy matrix
     products. The weights and the trait table (about 1 MB) are broadcast once.
     Used where many lineups are scored repeatedly, as in the lineup search.
+    ``spread=False`` keeps the input partitioning, for callers whose rows are
+    already spread over every core.
     """
     spark = SparkSession.getActiveSession()
     table = np.zeros((max(lookup.ids, default=0) + 1, 50))
@@ -177,6 +179,7 @@ def vectorized_lineup_scorer(model: MultilayerPerceptronClassificationModel, loo
         return pd.Series(e[:, 1] / e.sum(axis=1) * scale)
 
     def score(df: DataFrame) -> DataFrame:
-        return spread_over_cores(df).withColumn(out_col, positive(F.col("lineup")))
+        rows = spread_over_cores(df) if spread else df
+        return rows.withColumn(out_col, positive(F.col("lineup")))
 
     return score

@@ -57,9 +57,11 @@ def seed_population(drafts: DataFrame, pools: PoolLookup, size: int = 100, seed:
     slot order, each by a uniform draw from its pool minus the champions
     already in the lineup. Returns ``(population, unfillable)``; a draft with
     any individual whose pools ran out is reported in ``unfillable`` and gives
-    no rows.
+    no rows. Drafts are spread by request over every core before each is
+    copied ``size`` times, so the population starts partitioned by request.
     """
-    rows = drafts.select(
+    parallelism = drafts.sparkSession.sparkContext.defaultParallelism
+    rows = drafts.repartition(parallelism, "request_id").select(
         "request_id", "lineup", "open_slots",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(size - 1).cast("bigint"))).alias("individual_id"),
     )

@@ -71,7 +71,7 @@ def load_team_model(spark: SparkSession, data_dir: str) -> tuple[MultilayerPerce
 
 
 def team_scorer(spark: SparkSession, data_dir: str, scale: float = 1.0, out_col: str = "win_probability",
-                lookup: TraitLookup | None = None, vectorized: bool = False) -> mdl.Scorer:
+                lookup: TraitLookup | None = None, vectorized: bool = False, spread: bool = True) -> mdl.Scorer:
     """Scorer backed by the folder's published network.
 
     ``vectorized`` evaluates the same network in Arrow batches with NumPy
@@ -79,8 +79,10 @@ def team_scorer(spark: SparkSession, data_dir: str, scale: float = 1.0, out_col:
     completion, candidate scoring).
     """
     model, _ = load_team_model(spark, data_dir)
-    make = mdl.vectorized_lineup_scorer if vectorized else mdl.lineup_scorer
-    return make(model, lookup or trait_lookup(spark, data_dir), scale, out_col)
+    lookup = lookup or trait_lookup(spark, data_dir)
+    if vectorized:
+        return mdl.vectorized_lineup_scorer(model, lookup, scale, out_col, spread=spread)
+    return mdl.lineup_scorer(model, lookup, scale, out_col)
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ class SearchContext:
     def scorer(self):
         if self._scorer is None:
             self._scorer = team_scorer(
-                self.spark, self.data_dir, scale=gs.FITNESS_SCALE, out_col="fitness", lookup=self.lookup, vectorized=True
+                self.spark, self.data_dir, scale=gs.FITNESS_SCALE, out_col="fitness", lookup=self.lookup, vectorized=True,
+                spread=False,
             )
         return self._scorer
 
