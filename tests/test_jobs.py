@@ -67,3 +67,13 @@ def test_small_helpers(spark, sf_small, scratch_dir):
     stream_matches.process_batch(spark.read.parquet(f"{sf_small}/match_payloads.parquet"), 0, root)
     q = stream_matches.quarantine_table(spark, root, "game_id bigint, fetched_at timestamp, status int, body string, reason string")
     assert q.count() == ingest.ing.ingest_matches(spark.read.parquet(f"{sf_small}/match_payloads.parquet"))[1].count()
+
+
+def test_command_line_runs_a_job(spark, sf_small, scratch_dir):
+    from draftwise.__main__ import main
+    from draftwise.jobs import available
+
+    assert "champion_leaderboard" in available() and "search_lineups" in available()
+    assert main(["match_totals", sf_small, f"{scratch_dir}/totals"]) == 0
+    row = spark.read.parquet(f"{scratch_dir}/totals").collect()[0]
+    assert row["n_picks"] == 10 * row["n_matches"]
