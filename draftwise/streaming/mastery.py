@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwise.operators import ingest as ing
-from draftwise.streaming.commits import commit, merge_latest, read_commits
+from draftwise.streaming.commits import commit, compact, merge_latest, read_commits
 
 MASTERY_ROW_SCHEMA = "summoner_id string, champion_id int, points double, level int, fetched_at timestamp"
 KEYS = ["summoner_id", "champion_id"]
@@ -32,3 +32,8 @@ def run_mastery_stream(stream: DataFrame, root: str) -> None:
 def mastery_table(spark: SparkSession, root: str) -> DataFrame:
     rows = read_commits(spark, f"{root.rstrip('/')}/mastery", MASTERY_ROW_SCHEMA)
     return merge_latest(rows, KEYS, ORDER).select("summoner_id", "champion_id", "points", "level", "fetched_at")
+
+
+def compact_mastery(spark: SparkSession, root: str) -> str | None:
+    """Merge the committed mastery batches into a base so later reads scan less."""
+    return compact(spark, f"{root.rstrip('/')}/mastery", MASTERY_ROW_SCHEMA, KEYS, ORDER)

@@ -57,4 +57,8 @@ def test_replayed_batch_counts_once(spark, sf_mid, scratch_dir):
     mp = read_table(spark, sf_mid, "mastery_payloads")
     mastery.process_batch(mp, 0, f"{scratch_dir}/mastery")
     mastery.process_batch(mp, 0, f"{scratch_dir}/mastery")
-    assert spark_rows(mastery.mastery_table(spark, f"{scratch_dir}/mastery")) == spark_rows(ingest.mastery_latest(spark, sf_mid))
+    want = spark_rows(ingest.mastery_latest(spark, sf_mid))
+    assert spark_rows(mastery.mastery_table(spark, f"{scratch_dir}/mastery")) == want
+    assert mastery.compact_mastery(spark, f"{scratch_dir}/mastery") is not None
+    mastery.process_batch(mp.limit(50), 1, f"{scratch_dir}/mastery")  # an older re-delivery changes nothing
+    assert spark_rows(mastery.mastery_table(spark, f"{scratch_dir}/mastery")) == want
