@@ -148,3 +148,24 @@ def test_tied_scores_go_to_the_lowest_id(spark):
 
     best = dr.recommend_last_pick(drafts, lookup, pools, constant_scorer).collect()
     assert [(r["champion_id"], r["role"]) for r in best] == [(3, "top")]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stream_stats_follow_the_newest_fetch(spark, scratch_dir, newest_first):
+    from draftwise.streaming import matches as stream
+
+    old = (7, "2026-05-01 00:00:00", 200, _match_body(7, list(range(1, 11))))
+    new = (7, "2026-05-03 00:00:00", 200, _match_body(7, list(range(11, 21))))
+    schema = "game_id bigint, fetched_at string, status int, body string"
+
+    def batch(row):
+        return spark.createDataFrame([row], schema).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+
+    root = f"{scratch_dir}/state-{newest_first}"
+    for i, row in enumerate([new, old] if newest_first else [old, new]):
+        stream.process_batch(batch(row), i, root)
+    champs = _champions(spark, range(1, 21))
+    stats = {r["champion_id"]: (r["count_win"], r["count_fail"]) for r in stream.champion_stats(spark, root, champs).collect()}
+    assert stats == {c: (1, 0) if c <= 15 else (0, 1) for c in range(11, 21)}
+    table = stream.match_table(spark, root).collect()
+    assert [(r["game_id"], r["win_top"]) for r in table] == [(7, 11)]
