@@ -18,23 +18,35 @@ RECOMMENDED_CONF = {
 }
 
 
+_ROOT_KEY = "draftwise.sharedRoot"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for derived tables: the cluster's ``spark.checkpoint.dir``.
 
     On a cluster the folder must be set by the deployment, since it has to be
-    visible to every executor. Only a local session without the setting gets
-    a fresh folder of its own, which is then also used for RDD checkpoints.
+    visible to every executor. Without the setting, the session's RDD
+    checkpoint folder is used, and only a local session gets a fresh folder of
+    its own. The choice is pinned in the session conf, so every later call
+    returns the same folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="draftwise-")
-    sc.setCheckpointDir(root)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    pinned = spark.conf.get(_ROOT_KEY, None)
+    if pinned:
+        return pinned
+    root = sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="draftwise-")
+        sc.setCheckpointDir(root + "/rdd")
+    root = root.rstrip("/")
+    spark.conf.set(_ROOT_KEY, root)
     return root
 
 
