@@ -38,6 +38,12 @@ class SearchConfig:
     seed: int = 1234
     all_breed_generations: tuple[int, ...] = (15, 30, 45)
 
+    def __post_init__(self):
+        if not 2 <= self.size < ID_STRIDE // 4:
+            raise ValueError(f"population size must be between 2 and {ID_STRIDE // 4 - 1}")
+        if not (0.0 < self.share <= 1.0 and 0.0 <= self.rate <= 1.0 and 0.0 <= self.mix <= 1.0):
+            raise ValueError("share must be in (0, 1]; rate and mix in [0, 1]")
+
     @property
     def keep(self) -> int:
         return self.size // 2
