@@ -155,3 +155,10 @@ def test_search_resumes_after_a_stop(spark, ctx, scratch_dir, monkeypatch):
     assert best and set(best) <= set(top)
     for req, p in best.items():
         assert top[req] <= p * 10000 + 1e-6
+
+
+def test_search_without_qualifying_drafts(spark, sf_small, scratch_dir):
+    empty = search.SearchContext(spark, sf_small, gs.SearchConfig(generations=1))
+    empty.drafts = empty.drafts.filter(F.lit(False))
+    solutions, unfillable = search.run_search(empty, root=scratch_dir + "/empty")
+    assert solutions.count() == 0 and unfillable.count() == 0
