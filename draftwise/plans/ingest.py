@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.functions.time import utc_day, utc_day_of_millis
 from draftwise.operators import ingest as ing
-from draftwise.sources.snapshots import read_upserted, upsert_by_key, current_version, write_snapshot
+from draftwise.sources.snapshots import current_version, read_upserted, upsert_by_key, write_snapshot
 from draftwise.sources.tables import read_table
 
 
