@@ -36,11 +36,15 @@ def _stat_rows(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+COMPACT_EVERY = 100
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = COMPACT_EVERY) -> None:
     """Validate one micro-batch of match responses and commit its effects.
 
     The batch is compared with the table as of the earlier batches only, so a
-    replay of the same batch id computes the same effects.
+    replay of the same batch id computes the same effects. Every
+    ``compact_every`` batches the match commits are merged into a base.
     """
     spark = batch.sparkSession
     p = _paths(root)
@@ -64,9 +68,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     commit(deltas, p["deltas"], batch_id)
     commit(parsed.filter(F.col("outcome") != "valid").select(*batch.columns, F.col("outcome").alias("reason")), p["quarantine"], batch_id)
     parsed.unpersist()
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        compact_matches(spark, root)
 
 
-def run_match_stream(stream: DataFrame, root: str) -> None:
+def run_match_stream(stream: DataFrame, root: str, compact_every: int = COMPACT_EVERY) -> None:
     """Process every available response of ``stream`` and stop.
 
     Progress is kept in ``root/_checkpoint``; a rerun resumes after the last
@@ -74,7 +80,7 @@ def run_match_stream(stream: DataFrame, root: str) -> None:
     """
     p = _paths(root)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, compact_every))
         .option("checkpointLocation", p["checkpoint"])
         .trigger(availableNow=True)
         .start()

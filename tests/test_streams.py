@@ -36,7 +36,7 @@ def test_restart_over_arriving_files(spark, sf_mid, scratch_dir):
     first = matches.match_table(spark, root).count()
     assert matches.compact_matches(spark, root) is not None
     ordered.filter("NOT _late").drop("_late").coalesce(1).write.parquet(f"{landing}/part=2")
-    matches.run_match_stream(stream(), root)
+    matches.run_match_stream(stream(), root, compact_every=1)
     matches.run_match_stream(stream(), root)  # nothing new: no change
     want = spark_rows(ingest.ingest_matches(spark, sf_mid))
     assert spark_rows(matches.match_table(spark, root)) == want
