@@ -13,15 +13,23 @@ KEYS = ["summoner_id", "champion_id"]
 ORDER = ["fetched_at", "points"]
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Commit the batch's newest counted response per (summoner, champion)."""
+COMPACT_EVERY = 100
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Commit the batch's newest counted response per (summoner, champion);
+    every ``compact_every`` batches, merge the commits into a base."""
     latest = ing.latest_mastery(batch).select("summoner_id", "champion_id", "points", "level", "fetched_at")
     commit(latest, f"{root.rstrip('/')}/mastery", batch_id)
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        compact_mastery(batch.sparkSession, root)
 
 
-def run_mastery_stream(stream: DataFrame, root: str) -> None:
+def run_mastery_stream(stream: DataFrame, root: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Process every available mastery response of ``stream`` and stop; a rerun
+    resumes after the last completed micro-batch."""
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, compact_every))
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
