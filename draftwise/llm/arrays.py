@@ -15,6 +15,8 @@ _OPENS_WORD[0x21:0x7F] = True
 _OPENS_WORD[0xC3:0xE1] = True
 _OPENS_WORD[0xE4:] = True
 
+_ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+
 
 def bounded_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``max_bytes`` of text, and whole rows."""
@@ -38,7 +40,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_chunks(
-    data: np.ndarray, offsets: np.ndarray, whole_runs: bool = False
+    data: np.ndarray, offsets: np.ndarray, whole_runs: bool = False, marks: bytes = b""
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts before each space that opens a word, or with ``whole_runs`` before each run of spaces.
 
@@ -47,6 +49,7 @@ def word_chunks(
     across such a cut gives the same tokens for the chunks as for the whole
     text. The first way suits patterns that give a word its last space, the
     second models that may join all spaces of a run (or the mark U+2581 for one).
+    ``marks`` are ASCII signs that never join an ASCII letter or digit before them.
     """
     opens = np.zeros(len(data), bool)
     if len(data):
@@ -54,6 +57,10 @@ def word_chunks(
             opens[1:] = (data[1:] == 32) & (data[:-1] != 32) & (data[:-1] != 0x81)
         else:
             opens[:-1] = (data[:-1] == 32) & _OPENS_WORD[data[1:]]
+        if marks:
+            table = np.zeros(256, bool)
+            table[list(marks)] = True
+            opens[1:] |= table[data[1:]] & _ALPHANUMERIC[data[:-1]]
         filled = np.diff(offsets) > 0
         opens[offsets[1:][filled] - 1] = False
         opens[offsets[:-1][filled]] = True
