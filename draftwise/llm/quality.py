@@ -82,7 +82,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> Qualit
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """All columns of ``docs`` named ``doc_id``, and ``score`` from the text alone.
+    """``doc_id`` and ``score`` of every row of ``docs``, from its text alone.
 
     Null and empty texts are scored as texts without words; without a model
     every text has score 1, so that nothing is rejected on no evidence.
@@ -104,3 +104,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     found = score_quality(docs, train(docs, labels.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def without_poor(docs: DataFrame, model: QualityModel | None, least: float = GOOD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+
+    def keep(batches):
+        for batch in batches:
+            for part in bounded_slices(batch, "text", SLICE_BYTES):
+                yield part.filter(pa.array(model.score(indicators(part.column("text"))) >= least))
+
+    return docs if model is None else docs.mapInArrow(keep, docs.schema)
