@@ -28,6 +28,7 @@ def available() -> dict[str, Job]:
         "lane_matchups": statistics.lane_matchups,
         "counter_picks": statistics.counter_picks,
         "duo_synergy": statistics.duo_synergy,
+        "duo_synergy_lift": statistics.duo_synergy_lift,
         "champion_presence": statistics.champion_presence,
         "clean_match_archive": archive.clean_match_archive,
         "team_rosters": archive.team_rosters,

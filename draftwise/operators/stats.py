@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.slots import FAIL_COLUMNS, ROLES, WIN_COLUMNS
+from draftwise.operators.ordering import global_rank
 from draftwise.operators.picks import to_picks
 
 
@@ -202,6 +203,30 @@ def duo_synergy(matches: DataFrame) -> DataFrame:
     )
 
 
+def duo_synergy_lift(matches: DataFrame) -> DataFrame:
+    """Pairs with their win rate against the rate expected of the two champions alone.
+
+    A champion's own rate is the share of sides holding it that won. Two
+    independent influences ``a`` and ``b`` give ``ab / (ab + (1 - a)(1 - b))``.
+    Pairs are ranked by lift, pairs without one last.
+    """
+    side = lambda columns, won: F.struct(F.array_distinct(F.array(*columns)).alias("side"), F.lit(won).alias("won"))
+    sides = matches.select(F.inline(F.array(side(WIN_COLUMNS, 1), side(FAIL_COLUMNS, 0))))
+    own = sides.select(F.explode("side").alias("champion_id"), "won").groupBy("champion_id").agg(F.avg("won").alias("rate"))
+    pairs = duo_synergy(matches)
+    for c in ("a", "b"):
+        pairs = pairs.join(own.select(F.col("champion_id").alias(f"champion_{c}"), F.col("rate").alias(c)), f"champion_{c}")
+    both = F.col("a") * F.col("b")
+    neither = (1 - F.col("a")) * (1 - F.col("b"))
+    # A champion that always won beside one that never did: the two cancel out.
+    pairs = pairs.withColumn("expected_rate", F.when(both + neither > 0, both / (both + neither)).otherwise(0.5))
+    pairs = pairs.withColumn("lift", F.when(F.col("expected_rate") > 0, F.col("rate_win") / F.col("expected_rate")))
+    pairs = pairs.withColumn("_order", F.coalesce(-F.col("lift"), F.lit(float("inf"))))
+    ranked = global_rank(pairs, ["_order", "champion_a", "champion_b"], "rank")
+    columns = ("champion_a", "champion_b", "games", "wins", "rate_win", "expected_rate", "lift")
+    return ranked.select(*columns, F.col("rank").cast("int").alias("rank"))
+
+
 def champion_presence(matches: DataFrame) -> DataFrame:
     """Share of distinct games in which each champion appears in any slot."""
     n_games = matches.select(F.count_distinct("game_id")).scalar()

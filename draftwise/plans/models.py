@@ -20,7 +20,7 @@ from draftwise.operators.catalog import TraitLookup
 from draftwise.operators.drafts import complete_drafts
 from draftwise.plans.catalog import trait_lookup, training_examples
 from draftwise.session import derived_path
-from draftwise.sources.tables import read_table
+from draftwise.sources.tables import read_table, table_state
 
 TEAM_MODEL = "team_model"
 SPLIT_SEED = 1234
@@ -28,7 +28,7 @@ SPLIT_SEED = 1234
 
 def _store(spark: SparkSession, data_dir: str, kind: str) -> str:
     key = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    return derived_path(spark, kind, key)
+    return derived_path(spark, kind, key, table_state(spark, data_dir, "champions", "matches"))
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,7 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training_rows(examples: DataFrame) -> DataFrame:
     """Train rows spread over every core: the optimiser sums gradients per partition."""
     train = examples.filter(F.col("part") == "train").select("label", "features")
-    parallelism = examples.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    return train
+    return train.repartition(examples.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit_and_publish_team_model(spark: SparkSession, data_dir: str, root: str | None = None) -> str:

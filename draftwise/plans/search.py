@@ -17,7 +17,7 @@ from draftwise.plans.catalog import trait_lookup
 from draftwise.plans.drafts import pool_lookup
 from draftwise.plans.models import team_scorer
 from draftwise.session import derived_path
-from draftwise.sources.tables import read_table
+from draftwise.sources.tables import read_table, table_state
 
 
 class SearchContext:
@@ -130,7 +130,8 @@ def age_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store(ctx: SearchContext) -> str:
     key = os.path.abspath(ctx.data_dir) if "://" not in ctx.data_dir else ctx.data_dir
-    return derived_path(ctx.spark, "search", key, repr(ctx.config))
+    state = table_state(ctx.spark, ctx.data_dir, "champions", "drafts", "matches")
+    return derived_path(ctx.spark, "search", key, repr(ctx.config), state)
 
 
 def _progress(spark: SparkSession, root: str) -> dict[str, str]:

@@ -261,6 +261,11 @@ FROM side_pairs GROUP BY a, b
 """
 
 
+def duo_synergy_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate of every same-side pair against the rate expected of its two champions alone."""
+    return stats.duo_synergy_lift(_matches(spark, data_dir))
+
+
 def champion_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of distinct games in which each champion appears."""
     return stats.champion_presence(_matches(spark, data_dir))

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftwise.sources.tables import is_folder, table_path
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet file(s) of one stored table of ``data_dir``.
 
-    New files named like the table that land in the folder are picked up by
-    later triggers; each trigger reads at most ``files_per_trigger`` files.
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 100) -> DataFrame:
+    """Stream the Parquet files of one stored table of ``data_dir``.
+
+    A table that is a folder is streamed part by part. For a table of one file,
+    further files named like it that land beside it belong to it too. Each
+    trigger reads at most ``files_per_trigger`` files.
     """
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return landing_stream(spark, path, schema, files_per_trigger)
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}*.parquet")
