@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.slots import OPEN, ROLES
-from draftwise.operators.catalog import TraitLookup, collect_bounded, int_array_sql
+from draftwise.operators.catalog import TraitLookup, int_array_sql
 from draftwise.operators.models import Scorer
 
 
@@ -22,9 +22,9 @@ class PoolLookup:
     inlined as literal arrays built once."""
 
     def __init__(self, pools: DataFrame, lookup: TraitLookup):
-        rows = collect_bounded(pools.select("role", "champion_id").distinct(), 5 * 20_000)
-        known = set(lookup.ids)
-        self.by_role = {r: sorted({int(x["champion_id"]) for x in rows if x["role"] == r and x["champion_id"] in known}) for r in ROLES}
+        known = pools.filter(F.col("role").isin(*ROLES) & lookup.is_known(F.col("champion_id").cast("int")))
+        rows = known.select("role", F.col("champion_id").cast("int").alias("champion_id")).distinct().collect()
+        self.by_role = {r: sorted(x["champion_id"] for x in rows if x["role"] == r) for r in ROLES}
         arrays = ", ".join(int_array_sql(self.by_role[r]) for r in ROLES)
         names = ", ".join(f"'{r}'" for r in ROLES)
         self._by_slot = F.expr(f"array({arrays})")

@@ -62,24 +62,15 @@ def train_test_split(examples: DataFrame, weights: tuple[float, float] = (0.8, 0
     return examples.withColumn("part", split_part(F.col("game_id"), weights, seed))
 
 
-# Up to this many rows a sample is taken with a top-n merge; above it, with a
-# distributed rank, so no task ever holds the whole sample.
-TOP_N_SAMPLE_LIMIT = 1_000_000
-
-
 def capped_sample(rows: DataFrame, n: int = 30000, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` rows, chosen by a seeded hash of each row.
 
     Rows are ordered by a hash of their content (content breaks hash ties, and
-    identical rows are interchangeable) and the first ``n`` are kept. For
-    moderate ``n`` each task keeps its own best ``n`` and only those are
-    merged; for large ``n`` the rows get a distributed global rank and the
-    first ``n`` ranks are kept.
+    identical rows are interchangeable) and get a distributed global rank; the
+    first ``n`` ranks are kept, so no task ever holds the whole sample.
     """
     cols = rows.columns
     keyed = rows.withColumn("_k", hash64(seed, "sample", *[F.col(c) for c in cols]))
-    if n <= TOP_N_SAMPLE_LIMIT:
-        return keyed.orderBy("_k", *cols).limit(n).drop("_k")
     ranked = global_rank(keyed, ["_k", *cols], "_rank")
     return ranked.filter(F.col("_rank") <= n).drop("_k", "_rank")
 

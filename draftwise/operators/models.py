@@ -158,18 +158,17 @@ def vectorized_lineup_scorer(model: MultilayerPerceptronClassificationModel, loo
     already spread over every core.
     """
     spark = SparkSession.getActiveSession()
-    table = np.zeros((max(lookup.ids, default=0) + 1, 50))
-    for cid in lookup.ids:
-        table[cid] = [float(c) for c in lookup._digits[cid]]
-    shared = spark.sparkContext.broadcast((network_layers(model), table))
+    known = np.array(lookup.ids, np.int64)  # ascending
+    table = np.array([[float(c) for c in lookup._digits[cid]] for cid in lookup.ids]).reshape(-1, 50)
+    shared = spark.sparkContext.broadcast((network_layers(model), known, table))
 
     @F.pandas_udf("double")
     def positive(lineups: pd.Series) -> pd.Series:
-        layers, traits = shared.value
+        layers, known, traits = shared.value
         if len(lineups) == 0:
             return pd.Series([], dtype="float64")
         ids = np.stack(lineups.to_numpy()).astype(np.int64)
-        x = traits[ids].reshape(len(ids), -1)
+        x = traits[np.searchsorted(known, ids)].reshape(len(ids), -1)
         for k, (w, b) in enumerate(layers):
             x = x @ w + b
             if k < len(layers) - 1:

@@ -61,9 +61,10 @@ def seed_population(drafts: DataFrame, pools: PoolLookup, size: int = 100, seed:
 
     ``drafts`` has ``request_id, lineup, open_slots``. Open slots are filled in
     slot order, each by a uniform draw from its pool minus the champions
-    already in the lineup. Returns ``(population, unfillable)``; a draft with
-    any individual whose pools ran out is reported in ``unfillable`` and gives
-    no rows. Drafts are spread by request over every core before each is
+    already in the lineup. Where those draws run a pool dry, the small pools are
+    filled together by one of all their valid fillings instead. Returns
+    ``(population, unfillable)``; a draft without any valid filling is reported
+    in ``unfillable`` and gives no rows. Drafts are spread by request over every core before each is
     copied ``size`` times, so the population starts partitioned by request.
     """
     parallelism = drafts.sparkSession.sparkContext.defaultParallelism
@@ -77,8 +78,23 @@ def seed_population(drafts: DataFrame, pools: PoolLookup, size: int = 100, seed:
         pick = F.try_element_at(avail, index_below(F.size(avail), seed, "seed", F.col("request_id"), F.col("individual_id"), s) + 1)
         return fill_slot(acc, s, pick)
 
-    filled = rows.withColumn("lineup", F.aggregate("open_slots", F.col("lineup"), fill))
-    failed = filled.filter(F.exists("lineup", lambda x: x.isNull())).select("request_id").distinct()
+    # A pool with more champions than other slots never runs dry.
+    small = lambda s: F.size(pools.slot_pool(s)) < 10
+    options = F.aggregate(
+        F.filter("open_slots", small),
+        F.array("lineup"),
+        lambda acc, s: F.flatten(
+            F.transform(acc, lambda l: F.transform(F.array_except(pools.slot_pool(s), l), lambda c: fill_slot(l, s, c)))
+        ),
+    )
+    rows = rows.withColumn("_drawn", F.aggregate("open_slots", F.col("lineup"), fill))
+    dry = F.exists("_drawn", lambda x: x.isNull())
+    rows = rows.withColumn("_options", F.when(dry, options))
+    again = index_below(F.size("_options"), seed, "seed-small", F.col("request_id"), F.col("individual_id")) + 1
+    start = F.try_element_at("_options", again)
+    refilled = F.aggregate(F.filter("open_slots", lambda s: ~small(s)), start, fill)
+    filled = rows.withColumn("lineup", F.when(dry, refilled).otherwise(F.col("_drawn"))).drop("_drawn", "_options")
+    failed = filled.filter(F.col("lineup").isNull()).select("request_id").distinct()
     population = filled.join(failed, "request_id", "left_anti").select(
         "request_id", "individual_id", F.lit(MATURE).alias("cohort"), "lineup", "open_slots"
     )

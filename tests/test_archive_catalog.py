@@ -57,9 +57,8 @@ def test_split_by_game(spark, sf_mid):
     assert split.select("game_id", "part").distinct().exceptAll(again.distinct()).count() == 0
 
 
-def test_capped_sample_large_path_matches_top_n(spark, sf_mid, monkeypatch):
+def test_capped_sample_does_not_depend_on_partitioning(spark, sf_mid):
     used, _ = feat.usable_matches(spark.read.parquet(f"{sf_mid}/matches.parquet"), catalog.trait_lookup(spark, sf_mid))
-    small = sorted(map(tuple, feat.capped_sample(used, 500, seed=11).collect()))
-    monkeypatch.setattr(feat, "TOP_N_SAMPLE_LIMIT", 10)
-    large = sorted(map(tuple, feat.capped_sample(used.repartition(6), 500, seed=11).collect()))
-    assert small == large and len(small) == 500
+    first = sorted(map(tuple, feat.capped_sample(used, 500, seed=11).collect()))
+    again = sorted(map(tuple, feat.capped_sample(used.repartition(6), 500, seed=11).collect()))
+    assert first == again and len(first) == 500
