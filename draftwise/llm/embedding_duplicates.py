@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from draftwise.llm import files
 from draftwise.llm.arrays import list_parts
-from draftwise.llm.links import fresh_pairs, report, roots, tiled, whole_tiles
+from draftwise.llm.links import TILE, report, whole_tiles
 from draftwise.sources.tables import read_table
 
 LEAST_COSINE = 0.95
 CELL_ROWS = 2000  # vectors that a cell holds on average
 MOST_CELLS = 8192  # beyond them cells grow, and are compared in more tiles
 SAMPLE_ROWS = 20_000  # the most vectors that centres are fitted on
+HOME_ROWS, VISITOR_ROWS = 2048, 8192  # of a cell, in one tile
 
 FOUND = "a bigint, b bigint, links bigint"
 
@@ -53,6 +54,46 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _dealt(placed: DataFrame, folder: str) -> DataFrame:
+    """Deal the rows of each cell into tiles: blocks of its own vectors against blocks of all that are in it."""
+    cells = placed.groupBy("group").agg(
+        F.ceil(F.count_if("home") / HOME_ROWS).alias("homes"), F.ceil(F.count("*") / VISITOR_ROWS).alias("all")
+    )
+    rows = placed.join(files.written(cells, folder), "group")
+    spread = lambda count: F.sequence(F.lit(0), F.greatest(F.col(count), F.lit(1)) - 1)
+    block = lambda count: F.pmod(F.xxhash64("id", F.lit(count)), F.greatest(F.col(count), F.lit(1)))
+    tile = lambda low, high, home: F.struct(low.alias("low"), high.alias("high"), F.lit(home).alias("as_home"))
+    own = F.when(F.col("home"), F.transform(spread("all"), lambda i: tile(block("homes"), i, True)))
+    seen = F.transform(spread("homes"), lambda i: tile(i, block("all"), False))
+    tiles = F.when(F.col("home"), F.concat(own, seen)).otherwise(seen)
+    rows = rows.select("group", "id", "copies", "embedding", F.inline(tiles))
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def _compare(mine: pa.Table, others: pa.Table, least: float):
+    """Links of a tile's own vectors, and edges from all linked vectors to the least of those that links lead to."""
+    ids, seen = mine.column("id").to_numpy(), others.column("id").to_numpy()
+    unit, against = (_unit(t.column("embedding").combine_chunks()) for t in (mine, others))
+    parts = [slice(i, i + 256) for i in range(0, len(ids), 256)]
+    linked = np.concatenate([(unit[p] @ against.T >= least) & (ids[p, None] != seen) for p in parts])
+    rows, columns = linked.any(1), linked.any(0)
+    if not rows.any():
+        return
+    linked = linked[rows][:, columns]
+    links = linked @ others.column("copies").to_numpy()[columns]
+    ids, seen = ids[rows], seen[columns]
+    root, far, last = ids.copy(), seen.copy(), np.iinfo(np.int64).max
+    while True:
+        before = root.copy(), far.copy()
+        for p in (slice(i, i + 256) for i in range(0, len(ids), 256)):
+            root[p] = np.minimum(root[p], np.where(linked[p], far, last).min(1))
+            far = np.minimum(far, np.where(linked[p], root[p, None], last).min(0))
+        if (before[0] == root).all() and (before[1] == far).all():
+            break
+    yield pa.record_batch([pa.array(x) for x in (ids, root, links)], ["a", "b", "links"])
+    yield pa.record_batch([pa.array(x) for x in (seen, far, np.zeros(len(seen), np.int64))], ["a", "b", "links"])
+
+
 def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row with an ``embedding``.
 
@@ -104,17 +145,14 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame
 
     def compare(batches):
         for tile in whole_tiles(batches):
-            unit = _unit(tile.column("embedding").combine_chunks())
-            linked = (unit @ unit.T >= least) & fresh_pairs(tile)
-            if not linked.any():
-                continue
-            ids, home = tile.column("id").to_numpy(), tile.column("home").to_numpy()
-            links = np.where(home, linked @ tile.column("copies").to_numpy(), 0)
-            own = linked.any(1)
-            yield pa.record_batch([pa.array(x[own]) for x in (ids, ids[roots(linked)], links)], ["a", "b", "links"])
+            as_home = tile.column("as_home").to_numpy()
+            mine, others = tile.filter(pa.array(as_home)), tile.filter(pa.array(~as_home))
+            if len(mine) and len(others):
+                yield from _compare(mine, others, least)
 
     placed = distinct.mapInArrow(place, kinds)
-    found = tiled(placed, f"{folder}/large").mapInArrow(compare, FOUND)
+    placed = files.written(placed, f"{folder}/placed")
+    found = _dealt(placed, f"{folder}/cells").mapInArrow(compare, FOUND)
     result = report(rows.select(F.col("vec_id").alias("row"), "id"), found, folder)
     return result.select(
         F.col("row").alias("vec_id"), "n_links", F.col("first").alias("component_id"),

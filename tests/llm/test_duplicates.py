@@ -20,7 +20,8 @@ def _components(count, pairs):
 
 @pytest.mark.parametrize("tile_rows", [512, 7])
 def test_vectors_match_brute_force(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(links, "TILE_ROWS", tile_rows)  # small tiles cut every group into blocks
+    monkeypatch.setattr(embedding_duplicates, "HOME_ROWS", tile_rows)  # small tiles cut every cell into blocks
+    monkeypatch.setattr(embedding_duplicates, "VISITOR_ROWS", 2 * tile_rows)
     monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 60)
     draw = np.random.default_rng(3)
     rows = draw.normal(size=(200, 64))
@@ -44,7 +45,7 @@ def _shingles(text):
 
 @pytest.mark.parametrize("tile_rows", [512, 7])
 def test_texts_match_brute_force(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(links, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(links, "TILE_ROWS", tile_rows)  # small tiles cut every group into blocks
     draw = np.random.default_rng(5)
     words = np.array([f"w{i}" for i in range(500)])
     base = [draw.choice(words, n).tolist() for n in draw.integers(3, 120, 60)]
