@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm.arrays import bounded_slices, mixed, text_buffer
-from draftwise.llm.text_features import _LOWER, _POWERS
+from draftwise.llm.text_features import LOWER, POWERS
 from draftwise.sources.tables import read_table
 
 WINDOW = 5  # words
@@ -55,7 +55,7 @@ def template(texts: pa.Array):
     edges = np.searchsorted(at, starts)
     lengths = np.diff(np.append(edges, len(at)))
     place = np.arange(len(at)) - np.repeat(edges, lengths)
-    value = mixed(np.add.reduceat(_LOWER[data[at]].astype(np.uint64) * _POWERS[place & 63], edges))
+    value = mixed(np.add.reduceat(LOWER[data[at]].astype(np.uint64) * POWERS[place & 63], edges))
 
     # A sentence ends where one of its marks or a line end stands between two words.
     stops = np.append(0, np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8))))
@@ -73,7 +73,7 @@ def template(texts: pa.Array):
 
 def _hash_word(word: str) -> int:
     data = np.frombuffer(word.encode(), np.uint8).astype(np.uint64)
-    return int(mixed(np.array([(data * _POWERS[np.arange(len(data)) & 63]).sum()], np.uint64))[0])
+    return int(mixed(np.array([(data * POWERS[np.arange(len(data)) & 63]).sum()], np.uint64))[0])
 
 
 _UNIT_VALUES = np.array([_hash_word(w) for w in UNITS], np.uint64)
@@ -84,7 +84,7 @@ def windows(signs: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> tuple
     count = max(0, len(signs) - WINDOW + 1)
     gram, slots = np.zeros(count, np.uint64), np.zeros(count, np.int8)
     for i in range(WINDOW):
-        gram = mixed(gram + signs[i : i + count] * _POWERS[i])
+        gram = mixed(gram + signs[i : i + count] * POWERS[i])
         slots += values[i : i + count] > 0
     whole = np.repeat(offsets[1:], np.diff(offsets))[:count] - np.arange(count) >= WINDOW
     at = np.flatnonzero(whole & (2 * slots < WINDOW))

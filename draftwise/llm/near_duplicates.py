@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from draftwise.llm import files
 from draftwise.llm.arrays import bounded_slices, mixed, text_buffer
 from draftwise.llm.links import components, fresh_pairs, report, roots, tiled, whole_tiles
-from draftwise.llm.text_features import _LOWER, _POWERS, word_hashes
+from draftwise.llm.text_features import LOWER, POWERS, word_hashes
 from draftwise.sources.tables import read_table
 
 WORDS = 5
@@ -37,13 +37,13 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer words is one run; a text without words has none.
     """
     data, offsets = text_buffer(texts)
-    words, _, offsets = word_hashes(_LOWER[data], offsets)
+    words, _, offsets = word_hashes(LOWER[data], offsets)
     sizes = np.diff(offsets)
     rest = np.repeat(offsets[1:], sizes) - np.arange(len(words))
     gram = np.zeros(len(words), np.uint64)
     for i in range(WORDS):
         there = np.flatnonzero(rest > i)
-        gram[there] = mixed(gram[there] + words[there + i] * _POWERS[i])
+        gram[there] = mixed(gram[there] + words[there + i] * POWERS[i])
     first = np.arange(len(words)) == np.repeat(offsets[:-1], sizes)
     kept = (rest >= WORDS) | first
     return gram[kept], np.append(0, np.cumsum(kept))[offsets]

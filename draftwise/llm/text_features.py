@@ -19,8 +19,8 @@ _KINDS = np.array(
     ],
     np.uint8,
 )
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
 def _counts(owner: np.ndarray, hashed: np.ndarray, rows: int, width: int) -> np.ndarray:
@@ -34,13 +34,13 @@ def letter_ngrams(texts: pa.Array, width: int, sizes: tuple[int, ...] = (1, 2, 3
     rows = len(offsets) - 1
     owner = np.repeat(np.arange(rows), np.diff(offsets))
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    lower = _LOWER[data].astype(np.uint64)
+    lower = LOWER[data].astype(np.uint64)
     total, gram = np.zeros((rows, width), np.int64), np.zeros(len(data), np.uint64)
     for n in range(1, max(sizes) + 1):
         gram = gram[: len(data) - n + 1] << np.uint64(8) | lower[n - 1 :]
         if n in sizes:
             whole = room[: len(gram)] >= n
-            total += _counts(owner[: len(gram)][whole], (gram[whole] + np.uint64(n << 32)) * _POWERS[0], rows, width)
+            total += _counts(owner[: len(gram)][whole], (gram[whole] + np.uint64(n << 32)) * POWERS[0], rows, width)
     return total
 
 
@@ -64,7 +64,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         at = np.flatnonzero(keep)
         edges = np.searchsorted(at, starts)
         place = np.arange(len(at)) - np.repeat(edges, np.diff(np.append(edges, len(at))))
-        return mixed(np.add.reduceat(values[at].astype(np.uint64) * _POWERS[place & 63], edges))
+        return mixed(np.add.reduceat(values[at].astype(np.uint64) * POWERS[place & 63], edges))
 
     changes = begins.copy()
     changes[1:] |= inside[1:] & (kinds[1:] != kinds[:-1])
@@ -86,7 +86,7 @@ def shape_ngrams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     signs = np.where(again, shapes * np.uint64(3) + np.uint64(1), shapes)
     total, gram = np.zeros((rows, width), np.int64), np.zeros(len(words), np.uint64)
     for n in (1, 2, 3):
-        gram = mixed(gram[: len(words) - n + 1] + signs[n - 1 :] * _POWERS[n])
+        gram = mixed(gram[: len(words) - n + 1] + signs[n - 1 :] * POWERS[n])
         whole = room[: len(gram)] >= n
         total += _counts(owner[: len(gram)][whole], gram[whole], rows, width)
     return total, sizes
