@@ -12,7 +12,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from draftwise.sources.tables import TABLES
 
 
 @pytest.fixture(scope="session")
