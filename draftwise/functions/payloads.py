@@ -42,6 +42,11 @@ def is_json_array(body: Column) -> Column:
     return F.json_array_length(body).isNotNull()
 
 
+def is_json(body: Column) -> Column:
+    """True when the text is complete JSON of any kind."""
+    return F.coalesce(is_json_object(body) | is_json_array(body) | F.try_parse_json(body).isNotNull(), F.lit(False))
+
+
 def parse(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, PARSE_OPTIONS)
 

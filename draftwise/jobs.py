@@ -1,92 +1,35 @@
-"""Names of the runnable jobs, for the command line."""
+"""The runnable jobs, found by their signatures, for the command line."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from draftwise.plans import archive, catalog, crawl, drafts, ingest, models, profiles, search, statistics, streams
 
-from draftwise.plans import archive, catalog, crawl, drafts, ingest, models, search, statistics, streams
+MODULES = (archive, catalog, crawl, drafts, ingest, models, profiles, search, statistics, streams)
 
-Job = Callable[[SparkSession, str], DataFrame]
 
+def outputs(job: Callable) -> list[str]:
+    """The arguments that a job needs besides the session and the data folder, such as where to write."""
+    needed = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
+    return needed[2:]
 
-def available() -> dict[str, Job]:
-    """Every job of the package by name; each takes ``(spark, data_dir)`` and returns a DataFrame."""
-    return {
-        "champion_leaderboard": statistics.champion_leaderboard,
-        "champion_stats_one_sided": statistics.champion_stats_one_sided,
-        "pick_rates": statistics.pick_rates,
-        "win_rates": statistics.win_rates,
-        "fail_rates": statistics.fail_rates,
-        "match_totals": statistics.match_totals,
-        "to_picks": statistics.to_picks,
-        "side_lineups": statistics.side_lineups,
-        "role_pools": statistics.role_pools,
-        "role_pool": statistics.role_pool,
-        "champion_role_stats": statistics.champion_role_stats,
-        "lane_matchups": statistics.lane_matchups,
-        "counter_picks": statistics.counter_picks,
-        "duo_synergy": statistics.duo_synergy,
-        "duo_synergy_lift": statistics.duo_synergy_lift,
-        "champion_presence": statistics.champion_presence,
-        "clean_match_archive": archive.clean_match_archive,
-        "team_rosters": archive.team_rosters,
-        "roster_win_rates": archive.roster_win_rates,
-        "load_champion_catalog": catalog.load_champion_catalog,
-        "training_examples": catalog.training_examples,
-        "trait_flag_win_rates": catalog.trait_flag_win_rates,
-        "one_hot_encode": catalog.one_hot_encode,
-        "capped_sample": catalog.capped_sample,
-        "train_test_split": catalog.train_test_split,
-        "draft_validation": drafts.draft_validation,
-        "open_role": drafts.open_role,
-        "draft_candidates": drafts.draft_candidates,
-        "train_team_model": models.train_team_model,
-        "evaluate_team_model": models.evaluate_team_model,
-        "score_lineups": models.score_lineups,
-        "train_logistic": models.train_logistic,
-        "recommend_last_pick": drafts.recommend_last_pick,
-        "best_completion_exhaustive": drafts.best_completion_exhaustive,
-        "ingest_accounts": ingest.ingest_accounts,
-        "ingest_match_ids": ingest.ingest_match_ids,
-        "queue_mix_per_account": ingest.queue_mix_per_account,
-        "recent_ranked": ingest.recent_ranked,
-        "ingest_matches": ingest.ingest_matches,
-        "ingest_player_picks": ingest.ingest_player_picks,
-        "ingest_quality_report": ingest.ingest_quality_report,
-        "daily_pick_trend": ingest.daily_pick_trend,
-        "patch_win_rates": ingest.patch_win_rates,
-        "late_payloads": ingest.late_payloads,
-        "account_match_coverage": ingest.account_match_coverage,
-        "player_champion_pool": ingest.player_champion_pool,
-        "ingest_mastery": ingest.ingest_mastery,
-        "parse_mastery_lists": ingest.parse_mastery_lists,
-        "player_mastery_profile": ingest.player_mastery_profile,
-        "mastery_win_link": ingest.mastery_win_link,
-        "approx_distinct_players_per_champion": ingest.approx_distinct_players_per_champion,
-        "approx_mastery_quantiles": ingest.approx_mastery_quantiles,
-        "crawl_profile_links": crawl.crawl_profile_links,
-        "crawl_reach": crawl.crawl_reach,
-        "profile_names": crawl.profile_names,
-        "link_graph_degrees": crawl.link_graph_degrees,
-        "seed_population": search.seed_population,
-        "score_population": search.score_population,
-        "breeding_split": search.breeding_split,
-        "cumulative_fitness": search.cumulative_fitness,
-        "population_mean_fitness": search.population_mean_fitness,
-        "crossover": search.crossover,
-        "mutate": search.mutate,
-        "halve_offspring": search.halve_offspring,
-        "survive": search.survive,
-        "age_cohorts": search.age_cohorts,
-        "search_generation_step": search.search_generation_step,
-        "search_lineups": search.search_lineups,
-        "lineup_slot_votes": search.lineup_slot_votes,
-        "unfillable_drafts": search.unfillable_drafts,
-        "candidate_ranking": drafts.candidate_ranking,
-        "champion_trait_profile": catalog.champion_trait_profile,
-        "streaming_match_ingest": streams.streaming_match_ingest,
-        "streaming_champion_stats": streams.streaming_champion_stats,
-        "streaming_mastery_latest": streams.streaming_mastery_latest,
-    }
+
+def available() -> dict[str, Callable]:
+    """Every job by name.
+
+    A job takes ``(spark, data_dir)`` and returns a DataFrame. A ``run_`` job
+    also takes where to write, and does all writing that belongs to it, such
+    as dated snapshots, upserts and quarantines.
+    """
+    found = {}
+    for module in MODULES:
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            if job.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            takes_folder = list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+            plain = job.__annotations__.get("return") == "DataFrame" and not outputs(job)
+            if takes_folder and (plain or name.startswith("run_")):
+                found[name] = job
+    return found

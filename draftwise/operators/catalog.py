@@ -8,6 +8,9 @@ control and cooldown reduction. Decoded traits are 50 ints with index
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,6 @@ ABILITIES = ("p", "q", "w", "e", "r")
 N_FLAGS = 10
 TRAIT_PATTERN = "^[01]{10}$"
 
-# The catalog is a dimension of playable characters; lookups built from it are
-# inlined into plans only below this many rows.
-MAX_INLINE_CHAMPIONS = 20_000
-
 
 def _first_bad_ability() -> Column:
     checks = [
@@ -55,65 +54,51 @@ def load_catalog(champions: DataFrame) -> DataFrame:
     return validate_catalog(champions)[0]
 
 
-def collect_bounded(df: DataFrame, max_rows: int = MAX_INLINE_CHAMPIONS) -> list:
-    """Collect a dimension after proving it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; refusing to inline it")
-    return rows
-
-
-def int_array_sql(values) -> str:
-    """SQL text of an ``array<int>`` literal."""
-    return "CAST(array(" + ", ".join(str(int(v)) for v in values) + ") AS array<int>)"
+def int_array(values) -> Column:
+    """An ``array<int>`` literal of any length."""
+    return F.from_json(F.lit(json.dumps([int(v) for v in values])), "array<int>")
 
 
 class TraitLookup:
     """Trait flags of valid champions, inlined into plans as literal maps.
 
-    The catalog is a small, bounded dimension (checked on construction), so
-    lookups are plain map expressions evaluated inside each task: no join, no
-    shuffle of wide feature rows. Each literal is built once, as SQL text, and
-    reused by every expression that needs it.
+    The catalog has one row per playable champion and grows with the game's
+    design, not with the games played, so it is read whole. Lookups are plain
+    map expressions evaluated inside each task: no join, no shuffle of wide
+    feature rows. Each literal is built once, as JSON text that Spark parses
+    while it plans, and reused by every expression that needs it.
     """
 
     def __init__(self, catalog: DataFrame):
-        rows = collect_bounded(catalog.select("champion_id", "traits"))
+        rows = catalog.select("champion_id", "traits").collect()
         self.ids = sorted(int(r["champion_id"]) for r in rows)
         self._digits = {int(r["champion_id"]): "".join(str(int(d)) for d in r["traits"]) for r in rows}
         self._cache: dict[str, Column] = {}
 
-    def _literal(self, name: str, sql: str) -> Column:
+    def _map(self, name: str, values: Callable[[str], list[int]], value_type: str) -> Column:
+        """A literal map of champion id to the values made from its 50 digits."""
         if name not in self._cache:
-            self._cache[name] = F.expr(sql)
+            entries = json.dumps([{"key": c, "value": values(self._digits[c])} for c in self.ids])
+            self._cache[name] = F.map_from_entries(F.from_json(F.lit(entries), f"array<struct<key:int,value:{value_type}>>"))
         return self._cache[name]
 
-    def _map_sql(self, values: dict[int, str], value_type: str) -> str:
-        if not values:
-            return f"CAST(map() AS map<int,{value_type}>)"
-        keys = ", ".join(str(k) for k in values)
-        vals = ", ".join(values.values())
-        return f"map_from_arrays(CAST(array({keys}) AS array<int>), CAST(array({vals}) AS array<{value_type}>))"
-
     def known_array(self) -> Column:
         """``array<int>`` of the valid champion ids."""
-        return self._literal("known", int_array_sql(self.ids))
+        if "known" not in self._cache:
+            self._cache["known"] = int_array(self.ids)
+        return self._cache["known"]
 
     def is_known(self, champion_id: Column) -> Column:
         return F.array_contains(self.known_array(), champion_id)
 
     def traits_map(self) -> Column:
         """``map<int, array<double>>`` of champion id to its 50 trait flags."""
-        vals = {c: "array(" + ", ".join(f"{d}.0D" for d in self._digits[c]) + ")" for c in self.ids}
-        return self._literal("traits", self._map_sql(vals, "array<double>"))
+        return self._map("traits", lambda digits: [int(d) for d in digits], "array<double>")
 
     def flag_counts_map(self) -> Column:
         """``map<int, array<int>>`` of champion id to its ten per-flag ability counts (each 0-5)."""
-        vals = {
-            c: "array(" + ", ".join(str(sum(int(self._digits[c][10 * a + f]) for a in range(5))) for f in range(N_FLAGS)) + ")"
-            for c in self.ids
-        }
-        return self._literal("flag_counts", self._map_sql(vals, "array<int>"))
+        count = lambda digits: [digits[f::N_FLAGS].count("1") for f in range(N_FLAGS)]
+        return self._map("flag_counts", count, "array<int>")
 
     def features(self, lineup: Column) -> Column:
         """500 doubles: the ten champions' 50 traits in lineup order.
@@ -130,6 +115,6 @@ class TraitLookup:
 
 
 def known_ids(champions: DataFrame) -> list[int]:
-    """Sorted non-null champion ids of a catalog table (bounded, checked)."""
-    rows = collect_bounded(champions.select(F.col("champion_id").cast("int")).filter("champion_id IS NOT NULL").distinct())
+    """Sorted non-null champion ids of a catalog table."""
+    rows = champions.select(F.col("champion_id").cast("int")).filter("champion_id IS NOT NULL").distinct().collect()
     return sorted(int(r[0]) for r in rows)

@@ -1,20 +1,22 @@
 """Lineup requests: validation, open roles, candidates, recommendations and
 exhaustive completion.
 
-Role pools and the catalog are small, bounded dimensions (checked when they
-are collected), so they are inlined into plans as literal arrays and maps:
+Role pools and the catalog hold champions, not games, so they stay small
+however many games there are and are inlined into plans as literals:
 candidate lists are generated inside each task from the draft's own row, with
 no join against the pools and no shuffle of the drafts.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.slots import OPEN, ROLES
-from draftwise.operators.catalog import TraitLookup, int_array_sql
-from draftwise.operators.models import Scorer
+from draftwise.operators.catalog import TraitLookup
+from draftwise.operators.models import Scorer, spread_over_cores
 
 
 class PoolLookup:
@@ -25,10 +27,9 @@ class PoolLookup:
         known = pools.filter(F.col("role").isin(*ROLES) & lookup.is_known(F.col("champion_id").cast("int")))
         rows = known.select("role", F.col("champion_id").cast("int").alias("champion_id")).distinct().collect()
         self.by_role = {r: sorted(x["champion_id"] for x in rows if x["role"] == r) for r in ROLES}
-        arrays = ", ".join(int_array_sql(self.by_role[r]) for r in ROLES)
-        names = ", ".join(f"'{r}'" for r in ROLES)
-        self._by_slot = F.expr(f"array({arrays})")
-        self._by_name = F.expr(f"map_from_arrays(array({names}), array({arrays}))")
+        pools = json.dumps([self.by_role[r] for r in ROLES])
+        self._by_slot = F.from_json(F.lit(pools), "array<array<int>>")
+        self._by_name = F.map_from_arrays(F.array(*map(F.lit, ROLES)), self._by_slot)
 
     def role_pool(self, role: Column) -> Column:
         """``array<int>`` pool of a role name column."""
@@ -39,8 +40,9 @@ class PoolLookup:
         return F.element_at(self._by_slot, (slot % 5) + 1)
 
 
-def draft_validation(drafts: DataFrame, known: list[int]) -> DataFrame:
+def draft_validation(drafts: DataFrame, known: list[int], *more: str) -> DataFrame:
     """Classify every request: ``valid``, ``kind`` (complete, last_pick, search) and ``reason``.
+    Keeps ``more`` columns.
 
     Checks run in order: null_lineup, wrong_length, null_element, unknown_id
     (a non-zero id not in the catalog table), repeated_champion.
@@ -66,6 +68,7 @@ def draft_validation(drafts: DataFrame, known: list[int]) -> DataFrame:
         reason.isNull().alias("valid"),
         F.when(reason.isNull(), kind).alias("kind"),
         reason.alias("reason"),
+        *more,
     )
 
 
@@ -78,9 +81,10 @@ def open_role(drafts: DataFrame) -> DataFrame:
     )
 
 
-def last_pick_drafts(drafts: DataFrame, lookup: TraitLookup) -> DataFrame:
+def last_pick_drafts(drafts: DataFrame, lookup: TraitLookup, *more: str) -> DataFrame:
     """Drafts with ten non-null elements, exactly one 0, in slots 0-4, and
-    valid catalog champions elsewhere; adds ``open_slot`` (0-4) and ``role``."""
+    valid catalog champions elsewhere; adds ``open_slot`` (0-4) and ``role``
+    and keeps ``more`` columns."""
     lineup = F.col("lineup")
     ok = (
         lineup.isNotNull()
@@ -93,16 +97,17 @@ def last_pick_drafts(drafts: DataFrame, lookup: TraitLookup) -> DataFrame:
     slot = (F.array_position(lineup, OPEN) - 1).cast("int")
     roles = F.array(*[F.lit(r) for r in ROLES])
     return drafts.filter(ok).select(
-        "request_id", "lineup", slot.alias("open_slot"), F.element_at(roles, slot + 1).alias("role")
+        "request_id", "lineup", slot.alias("open_slot"), F.element_at(roles, slot + 1).alias("role"), *more
     )
 
 
-def draft_candidates(drafts: DataFrame, lookup: TraitLookup, pools: PoolLookup) -> DataFrame:
+def draft_candidates(drafts: DataFrame, lookup: TraitLookup, pools: PoolLookup, *more: str) -> DataFrame:
     """Eligible champions for each last-pick draft: in the open role's pool and
-    not already in the lineup. Keeps ``lineup`` and ``open_slot`` for scoring."""
-    d = last_pick_drafts(drafts, lookup)
+    not already in the lineup. Keeps ``lineup`` and ``open_slot`` for scoring,
+    and ``more`` columns."""
+    d = last_pick_drafts(drafts, lookup, *more)
     eligible = F.array_except(pools.role_pool(F.col("role")), F.col("lineup"))
-    return d.select("request_id", "lineup", "open_slot", "role", F.explode(eligible).alias("champion_id"))
+    return d.select("request_id", "lineup", "open_slot", "role", *more, F.explode(eligible).alias("champion_id"))
 
 
 def fill_slot(lineup: Column, slot: Column, champion: Column) -> Column:
@@ -110,17 +115,19 @@ def fill_slot(lineup: Column, slot: Column, champion: Column) -> Column:
     return F.transform(lineup, lambda x, i: F.when(i == slot, champion).otherwise(x))
 
 
+def filled_candidates(drafts: DataFrame, lookup: TraitLookup, pools: PoolLookup, *more: str) -> DataFrame:
+    """Every candidate with the lineup it completes; drafts are spread by request before they fan out."""
+    cands = draft_candidates(spread_over_cores(drafts, "request_id"), lookup, pools, *more)
+    return cands.withColumn("lineup", fill_slot(F.col("lineup"), F.col("open_slot"), F.col("champion_id")))
+
+
 def recommend_last_pick(drafts: DataFrame, lookup: TraitLookup, pools: PoolLookup, scorer: Scorer) -> DataFrame:
     """Best eligible champion for each last-pick draft, ties to the lowest id.
 
-    All candidates of all drafts are scored in one batch; the best is a
-    partial-aggregable ``max`` of ``(probability, -champion_id)`` per request.
+    All candidates of all drafts are scored in one stage; the best is a
+    ``max`` of ``(probability, -champion_id)`` per request.
     """
-    cands = draft_candidates(drafts, lookup, pools).withColumn(
-        "lineup", fill_slot(F.col("lineup"), F.col("open_slot"), F.col("champion_id"))
-    )
-    scored = scorer(cands)
-    best = scored.groupBy("request_id", "role").agg(
+    best = scorer(filled_candidates(drafts, lookup, pools)).groupBy("request_id", "role").agg(
         F.max(F.struct(F.col("win_probability").alias("p"), (-F.col("champion_id")).alias("neg_id"))).alias("b")
     )
     return best.select(
@@ -128,15 +135,39 @@ def recommend_last_pick(drafts: DataFrame, lookup: TraitLookup, pools: PoolLooku
     )
 
 
+def recommend_player_pick(
+    drafts: DataFrame, players: DataFrame, points: DataFrame, lookup: TraitLookup, pools: PoolLookup, scorer: Scorer
+) -> DataFrame:
+    """Best champion for each last-pick draft among those its player has points on, ties to the lowest id.
+
+    ``players`` names the ``summoner_id`` of a request, ``points`` has one row
+    per player and champion. A player's points travel as one map, which holds
+    catalog champions only, so drafts join before they fan out into candidates.
+    """
+    known = points.where((F.col("points") > 0) & lookup.is_known(F.col("champion_id")))
+    owned = known.groupBy("summoner_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("champion_id", "points"))).alias("_owned")
+    )
+    asked = drafts.join(players.select("request_id", "summoner_id"), "request_id").join(owned, "summoner_id")
+    cands = filled_candidates(asked, lookup, pools, "summoner_id", "_owned")
+    cands = cands.withColumn("points", F.try_element_at("_owned", F.col("champion_id"))).drop("_owned").where("points > 0")
+    best = scorer(cands).groupBy("request_id", "summoner_id", "role").agg(
+        F.max(F.struct("win_probability", (-F.col("champion_id")).alias("neg_id"), "points")).alias("b"),
+        F.count(F.lit(1)).alias("n_candidates"),
+    )
+    return best.select(
+        "request_id", "summoner_id", "role", (-F.col("b.neg_id")).cast("int").alias("champion_id"), "b.points",
+        "b.win_probability", "n_candidates",
+    )
+
+
 def candidate_ranking(drafts: DataFrame, lookup: TraitLookup, pools: PoolLookup, scorer: Scorer, k: int = 5) -> DataFrame:
     """The ``k`` best eligible champions of each last-pick draft, ranked from 1.
 
     Ranking is by win probability, ties to the lower champion id; the window
     is partitioned by request and sees at most one role pool of rows.
     """
-    cands = draft_candidates(drafts, lookup, pools).withColumn(
-        "lineup", fill_slot(F.col("lineup"), F.col("open_slot"), F.col("champion_id"))
-    )
+    cands = filled_candidates(drafts, lookup, pools)
     order = Window.partitionBy("request_id").orderBy(F.col("win_probability").desc(), F.col("champion_id"))
     return (
         scorer(cands)
@@ -174,22 +205,19 @@ def exhaustive_completions(drafts: DataFrame, lookup: TraitLookup, pools: PoolLo
     """Every completion of search drafts with 1..``max_open`` open slots.
 
     Open slots are filled in slot order from their pools with no champion
-    twice. Completions are generated per draft row by nested explodes of the
-    inlined pools, so no join is needed.
+    twice. Drafts are spread by request, and completions are generated from
+    each draft's row by nested explodes of the inlined pools, without a join.
     """
-    d = search_drafts(drafts, lookup).filter(F.size("open_slots") <= max_open)
-    rows = d.select("request_id", "lineup", "open_slots", F.lit(0).alias("_k"))
+    rows = search_drafts(spread_over_cores(drafts, "request_id"), lookup).filter(F.size("open_slots") <= max_open)
     for k in range(max_open):
-        slot = F.element_at(F.col("open_slots"), k + 1)
+        slot = F.try_element_at(F.col("open_slots"), F.lit(k + 1))
         choices = F.array_except(pools.slot_pool(slot), F.col("lineup"))
-        step = rows.filter(F.size("open_slots") > k).select(
-            "request_id",
-            "open_slots",
-            F.explode(choices).alias("_c"),
-            "lineup",
-        ).select("request_id", "open_slots", fill_slot(F.col("lineup"), slot, F.col("_c")).alias("lineup"))
-        done = rows.filter(F.size("open_slots") <= k).select("request_id", "open_slots", "lineup")
-        rows = done.unionByName(step).withColumn("_k", F.lit(k + 1))
+        rows = rows.select(
+            "request_id", "open_slots", "lineup",
+            F.explode(F.when(slot.isNotNull(), choices).otherwise(F.array(F.lit(OPEN)))).alias("_c"),
+        )
+        filled = F.when(slot.isNotNull(), fill_slot(F.col("lineup"), slot, F.col("_c"))).otherwise(F.col("lineup"))
+        rows = rows.select("request_id", "open_slots", filled.alias("lineup"))
     return rows.select("request_id", "lineup")
 
 

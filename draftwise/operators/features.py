@@ -35,13 +35,13 @@ def usable_matches(matches: DataFrame, lookup: TraitLookup) -> tuple[DataFrame,
     return used, quarantine
 
 
-def mirrored_lineups(used: DataFrame) -> DataFrame:
-    """Two rows per match row: winners first with label 1.0, losers first with 0.0."""
+def mirrored_lineups(used: DataFrame, *more: str) -> DataFrame:
+    """Two rows per match row: winners first with label 1.0, losers first with 0.0. Keeps ``more`` columns."""
     both = F.array(
         F.struct(F.lit(1.0).alias("label"), F.array(*[F.col(c) for c in SLOT_COLUMNS]).alias("lineup")),
         F.struct(F.lit(0.0).alias("label"), F.array(*[F.col(c) for c in FAIL_COLUMNS + WIN_COLUMNS]).alias("lineup")),
     )
-    return used.select("game_id", F.inline(both))
+    return used.select("game_id", *more, F.inline(both))
 
 
 def training_examples(matches: DataFrame, lookup: TraitLookup) -> tuple[DataFrame, DataFrame]:

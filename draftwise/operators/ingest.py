@@ -3,7 +3,8 @@
 Each stored response is parsed once, per row, with a narrow schema. Choosing
 the newest response per key is an ``max_by``/``max`` aggregate on the key,
 which Spark combines map-side, so a key fetched many times (or a very active
-account) costs one row per task before the shuffle.
+account) costs one row per task before the shuffle. Match responses are
+shuffled as parsed fields and a hash of the body, never as raw text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from draftwise.functions.payloads import (
     MATCH_SCHEMA,
     MATCHLIST_SCHEMA,
     failed,
+    is_json,
     is_json_array,
     is_json_object,
     parse,
@@ -158,28 +160,29 @@ def parse_matches(payloads: DataFrame) -> DataFrame:
         F.col("_j.gameVersion").alias("game_version"),
         F.col("_j.queueId").alias("queue_id"),
         F.col("_j.participantIdentities").alias("identities"),
+        F.xxhash64("body").alias("body_hash"),
     )
 
 
 def latest_valid(parsed: DataFrame) -> DataFrame:
-    """Per game, the valid response with the latest fetch (ties: greatest body)."""
+    """Per game, the valid response with the latest fetch (ties: greatest hash of the body)."""
     valid = parsed.filter(F.col("outcome") == "valid")
-    cols = ["fetched_at", "body", "seats", "game_creation", "game_version", "queue_id", "identities"]
-    return newest(valid, ["game_id"], [F.col("fetched_at"), F.col("body")], cols)
+    cols = ["fetched_at", "body_hash", "seats", "game_creation", "game_version", "queue_id", "identities"]
+    return newest(valid, ["game_id"], [F.col("fetched_at"), F.col("body_hash")], cols)
 
 
 def seat_champion(seats: Column, side: str, position: str) -> Column:
     return F.try_element_at(F.filter(seats, lambda s: (s["side"] == side) & (s["position"] == position)), F.lit(1))["champion_id"]
 
 
-def pivot_matches(kept: DataFrame) -> DataFrame:
-    """Eleven-column match rows (plus ``fetched_at``) from validated seats."""
+def pivot_matches(kept: DataFrame, *more: str) -> DataFrame:
+    """Eleven-column match rows (plus ``fetched_at`` and ``more`` columns) from validated seats."""
     slots = [
         seat_champion(F.col("seats"), side, pos).alias(f"{prefix}_{pos.lower()}")
         for side, prefix in (("Win", "win"), ("Fail", "fail"))
         for pos in POSITIONS
     ]
-    return kept.select("game_id", *slots, "fetched_at")
+    return kept.select("game_id", *slots, "fetched_at", *more)
 
 
 def ingest_matches(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,6 +193,11 @@ def ingest_matches(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return matches, quarantine
 
 
+def patch(version: Column) -> Column:
+    """The first two parts of a game version such as ``9.4.263.1``; null without a version."""
+    return F.substring_index(version, ".", 2)
+
+
 def seat_picks(kept: DataFrame) -> DataFrame:
     """Ten pick rows per kept game: game, participant, champion, win flag and position."""
     return kept.select("game_id", "game_creation", "game_version", F.inline("seats")).select(
@@ -232,6 +240,12 @@ def latest_mastery(payloads: DataFrame) -> DataFrame:
     return newest(m, ["summoner_id", "champion_id"], [F.col("fetched_at"), F.col("points")], ["points", "level", "fetched_at"])
 
 
+def player_points(payloads: DataFrame) -> DataFrame:
+    """Points of each player on each champion: the greater of the newest single and whole-list response."""
+    both = latest_mastery(payloads).select("summoner_id", "champion_id", "points").unionByName(parse_mastery_lists(payloads))
+    return both.groupBy("summoner_id", "champion_id").agg(F.max("points").alias("points"))
+
+
 def attach_mastery(picks: DataFrame, payloads: DataFrame) -> DataFrame:
     """Picks with the player's points on the champion played; picks without a response drop."""
     latest = latest_mastery(payloads).select("summoner_id", "champion_id", "points")
@@ -243,10 +257,31 @@ def parse_mastery_lists(payloads: DataFrame) -> DataFrame:
     lists = payloads.filter(
         F.col("champion_id").isNull() & ~failed(F.col("status"), F.col("body")) & is_json_array(F.col("body"))
     )
-    newest_list = newest(lists, ["summoner_id"], [F.col("fetched_at"), F.col("body")], ["body"])
+    newest_list = lists.groupBy("summoner_id").agg(F.max(F.struct("fetched_at", "body")).alias("_b"))
+    newest_list = newest_list.select("summoner_id", "_b.body")
     entries = newest_list.select("summoner_id", F.inline(parse(F.col("body"), MASTERY_LIST_SCHEMA)))
     return (
         entries.filter(F.col("championId").isNotNull())
         .groupBy("summoner_id", F.col("championId").alias("champion_id"))
         .agg(F.max("championPoints").alias("points"))
     )
+
+
+# ---------------------------------------------------------------- open requests
+
+
+def unanswered(known: DataFrame, responses: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct known keys that no stored response settles, with the number of ``tries``.
+
+    A response settles its key when it holds complete JSON, or says that there
+    is nothing to get; only rate-limited and damaged ones are asked for again.
+    Equal responses count as one try.
+    """
+    settles = ((F.col("status") == 200) & is_json(F.col("body"))) | ~F.col("status").isin(200, 429)
+    others = [c for c in responses.columns if c not in (*keys, "body")]
+    answers = responses.groupBy(*keys).agg(
+        F.max(F.coalesce(settles, F.lit(False))).alias("_settled"),
+        F.count_distinct(F.struct(*others, F.sha2("body", 256).alias("_body"))).alias("tries"),
+    )
+    open_keys = known.select(*keys).dropna().distinct().join(answers, keys, "left")
+    return open_keys.where(~F.coalesce("_settled", F.lit(False))).select(*keys, F.coalesce("tries", F.lit(0)).alias("tries"))

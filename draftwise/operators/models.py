@@ -95,15 +95,18 @@ def published(spark: SparkSession, root: str, name: str) -> str | None:
     return rows[0][0] if rows else None
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows evenly over every core before CPU-bound scoring.
+def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows, by ``keys`` if given, before CPU-bound scoring.
 
     Lineups are small rows, so partitions sized by bytes would put a whole
-    batch of drafts (or all completions fanned out from a few drafts) into a
-    handful of tasks; a round-robin shuffle of the ten-id rows is cheap next
-    to evaluating the network.
+    batch of drafts into a handful of tasks. There are as many partitions as
+    the session sets for shuffles, and at least one for each core. Drafts are
+    spread by request before they fan out into lineups, so that the lineups
+    are scored and compared where they are made.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(count, *keys)
 
 
 def lineup_scorer(model, lookup: TraitLookup, scale: float = 1.0, out_col: str = "win_probability") -> Scorer:

@@ -47,6 +47,14 @@ def training_examples_with_quarantine(spark: SparkSession, data_dir: str) -> tup
     return feat.training_examples(read_table(spark, data_dir, "matches"), trait_lookup(spark, data_dir))
 
 
+def run_training_examples(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the examples and the quarantine of match rows with null or unknown champions."""
+    examples, quarantine = training_examples_with_quarantine(spark, data_dir)
+    examples.write.mode("errorifexists").parquet(f"{out_dir}/training_examples")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/matches_quarantine")
+    return examples, quarantine
+
+
 TRAINING_EXAMPLES_SQL = f"""
 WITH {VALID_CHAMPIONS_CTE},
 t AS (SELECT champion_id, p || q || w || e || r AS d FROM valid_champions),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftwise.operators import drafts as dr
 from draftwise.operators import stats
 from draftwise.operators.catalog import known_ids
+from draftwise.operators.ingest import player_points
 from draftwise.plans._sql import PICKS_CTE, VALID_CHAMPIONS_CTE
 from draftwise.plans.catalog import trait_lookup
 from draftwise.plans.models import team_scorer
@@ -101,7 +102,17 @@ def recommend_last_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = trait_lookup(spark, data_dir)
     return dr.recommend_last_pick(
         read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup),
-        team_scorer(spark, data_dir, lookup=lookup, vectorized=True),
+        team_scorer(spark, data_dir, lookup=lookup, vectorized=True, spread=False),
+    )
+
+
+def recommend_player_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best champion for each last-pick draft of a known player, among those the player has mastery on."""
+    lookup = trait_lookup(spark, data_dir)
+    return dr.recommend_player_pick(
+        read_table(spark, data_dir, "drafts"), read_table(spark, data_dir, "draft_players"),
+        player_points(read_table(spark, data_dir, "mastery_payloads")), lookup, pool_lookup(spark, data_dir, lookup),
+        team_scorer(spark, data_dir, lookup=lookup, vectorized=True, spread=False),
     )
 
 
@@ -109,7 +120,7 @@ def best_completion_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best completion, by brute force, of search drafts with one or two open slots."""
     lookup = trait_lookup(spark, data_dir)
     completions = dr.exhaustive_completions(read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup))
-    return dr.best_completion(completions, team_scorer(spark, data_dir, lookup=lookup, vectorized=True))
+    return dr.best_completion(completions, team_scorer(spark, data_dir, lookup=lookup, vectorized=True, spread=False))
 
 
 def candidate_ranking(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -117,5 +128,5 @@ def candidate_ranking(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     lookup = trait_lookup(spark, data_dir)
     return dr.candidate_ranking(
         read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup),
-        team_scorer(spark, data_dir, lookup=lookup, vectorized=True), k,
+        team_scorer(spark, data_dir, lookup=lookup, vectorized=True, spread=False), k,
     )

@@ -285,13 +285,8 @@ FROM p JOIN d ON p.day = d.day OR (p.day IS NULL AND d.day IS NULL) GROUP BY p.d
 def patch_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion win rates per game version (major.minor)."""
     picks = ing.seat_picks(_kept_games(spark, data_dir))
-    parts = F.split(F.col("game_version"), r"\.", 3)
-    patch = F.when(
-        F.col("game_version").isNotNull(),
-        F.when(F.size(parts) >= 2, F.concat_ws(".", F.element_at(parts, 1), F.element_at(parts, 2))).otherwise(F.element_at(parts, 1)),
-    )
     return (
-        picks.groupBy(patch.alias("patch"), "champion_id")
+        picks.groupBy(ing.patch(F.col("game_version")).alias("patch"), "champion_id")
         .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
         .withColumn("rate_win", F.col("wins") / F.col("games"))
     )
@@ -501,43 +496,3 @@ def approx_mastery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.groupBy("champion_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "champion_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
-
-
-# ---------------------------------------------------------------- chained ingest
-
-
-def ingest_chain(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The crawl-to-mastery chain over stored responses.
-
-    Profile links give names to request; accounts are the responses to those
-    names; match references are the lists of those accounts; matches are the
-    valid responses for those games; player picks and mastery follow from the
-    matches. Each stage keeps only keys found by the stage before it (semi
-    joins on the key), as an ingest run that requests nothing it has not
-    discovered.
-    """
-    from draftwise.operators import crawl
-
-    names = crawl.profile_names(crawl.profile_links(_payloads(spark, data_dir, "profile_pages")))
-    account_rows = _payloads(spark, data_dir, "account_payloads").withColumn(
-        "_name", F.translate(F.col("request_name"), "+", "_")
-    ).join(names.select(F.col("name").alias("_name")).distinct(), "_name", "left_semi").drop("_name")
-    accounts = ing.ingest_accounts(account_rows)[0]
-    list_rows = _payloads(spark, data_dir, "matchlist_payloads").join(
-        accounts.select("account_id").distinct(), "account_id", "left_semi"
-    )
-    refs = ing.ingest_match_ids(list_rows)
-    match_rows = _payloads(spark, data_dir, "match_payloads").join(refs.select("game_id").distinct(), "game_id", "left_semi")
-    kept = ing.latest_valid(ing.parse_matches(match_rows))
-    matches = ing.pivot_matches(kept)
-    picks = ing.player_picks(kept).select("game_id", "summoner_id", "champion_id")
-    mastery_rows = _payloads(spark, data_dir, "mastery_payloads").join(
-        picks.select("summoner_id").distinct(), "summoner_id", "left_semi"
-    )
-    mastery = ing.attach_mastery(picks, mastery_rows).select("game_id", "summoner_id", "champion_id", "points")
-    return {"account": accounts, "matchId": refs, "match": matches, "champion": mastery}
-
-
-def run_ingest_chain(spark: SparkSession, data_dir: str, out_root: str, run_date: dt.date | str) -> dict[str, str]:
-    """Write the four chained stages as dated snapshots (account, matchId, match, champion)."""
-    return {kind: write_snapshot(df, out_root, kind, run_date) for kind, df in ingest_chain(spark, data_dir).items()}

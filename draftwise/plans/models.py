@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.operators import features as feat
+from draftwise.operators import ingest as ing
 from draftwise.operators import models as mdl
 from draftwise.operators.catalog import TraitLookup
 from draftwise.operators.drafts import complete_drafts
@@ -128,6 +129,26 @@ def evaluate_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and log loss of the saved network on newly fetched games, per patch.
+
+    Only games that are not in the match archive count, so the network was
+    trained on none of them. Each gives two examples, one from either side.
+    """
+    lookup = trait_lookup(spark, data_dir)
+    kept = ing.latest_valid(ing.parse_matches(read_table(spark, data_dir, "match_payloads")))
+    games = ing.pivot_matches(kept.withColumn("patch", ing.patch(F.col("game_version"))), "patch")
+    fresh = games.join(read_table(spark, data_dir, "matches").select("game_id"), "game_id", "left_anti")
+    examples = feat.mirrored_lineups(feat.usable_matches(fresh, lookup)[0], "patch")
+    scored = team_scorer(spark, data_dir, lookup=lookup, vectorized=True)(examples)
+    right = F.when(F.col("label") == 1.0, F.col("win_probability")).otherwise(1 - F.col("win_probability"))
+    return scored.groupBy("patch").agg(
+        (F.count(F.lit(1)) / 2).cast("bigint").alias("n_games"),
+        F.avg(((F.col("win_probability") > 0.5) == (F.col("label") == 1.0)).cast("double")).alias("accuracy"),
+        F.avg(-F.log(F.greatest(right, F.lit(1e-15)))).alias("log_loss"),
+    )
+
+
 def score_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win probability of every complete draft under the saved network."""
     lookup = trait_lookup(spark, data_dir)

@@ -7,14 +7,15 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from draftwise.operators import drafts as dr
 from draftwise.operators import search as gs
-from draftwise.operators.catalog import TraitLookup
+from draftwise.operators.catalog import TraitLookup, known_ids
 from draftwise.plans.catalog import trait_lookup
-from draftwise.plans.drafts import pool_lookup
-from draftwise.plans.models import team_scorer
+from draftwise.plans.drafts import pool_lookup, recommend_last_pick
+from draftwise.plans.models import score_lineups, team_scorer
 from draftwise.session import derived_path
 from draftwise.sources.tables import read_table, table_state
 
@@ -207,3 +208,49 @@ def lineup_slot_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = SearchContext(spark, data_dir)
     solutions, _ = run_search(ctx)
     return gs.slot_votes(solutions, ctx.drafts)
+
+
+# ---------------------------------------------------------------- answers
+
+
+def answer_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer for every lineup request, whatever it asks for.
+
+    Full drafts are scored, last picks recommended and all other open drafts
+    searched. A request without an answer gets the reason: what is wrong with
+    it, or ``no_answer`` if nothing fits.
+    """
+    drafts = read_table(spark, data_dir, "drafts")
+    checked = dr.draft_validation(drafts, known_ids(read_table(spark, data_dir, "champions")), "lineup")
+    no_champion, no_lineup = F.lit(None).cast("int"), F.lit(None).cast("array<int>")
+    answer = lambda df, kind, champion, found, p: df.select(
+        "request_id", F.lit(kind).alias("kind"), champion.alias("_champion"), found.alias("_found"), p.alias("win_probability")
+    )
+    p = F.col("win_probability")
+    answers = (
+        answer(score_lineups(spark, data_dir), "complete", no_champion, no_lineup, p)
+        .unionByName(answer(recommend_last_pick(spark, data_dir), "last_pick", F.col("champion_id"), no_lineup, p))
+        .unionByName(answer(
+            search_lineups(spark, data_dir).where("rank = 1"), "search", no_champion, F.col("lineup"), F.col("fitness") / gs.FITNESS_SCALE
+        ))
+    )
+    open_slot = F.array_position("lineup", dr.OPEN) - 1
+    lineup = (
+        F.when(p.isNull(), no_lineup)
+        .when(F.col("kind") == "complete", F.col("lineup"))
+        .when(F.col("kind") == "last_pick", dr.fill_slot(F.col("lineup"), open_slot, F.col("_champion")))
+        .otherwise(F.col("_found"))
+    )
+    reason = F.coalesce("reason", F.when(p.isNull(), F.lit("no_answer")))
+    return checked.join(answers, ["request_id", "kind"], "left").select(
+        "request_id", "kind", lineup.alias("lineup"), "win_probability", reason.alias("reason")
+    )
+
+
+def run_answer_drafts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write all answers as one table, and the invalid requests with their reason."""
+    answer_drafts(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/answers")
+    answers = spark.read.parquet(f"{out_dir}/answers")
+    invalid = answers.where("kind IS NULL").select("request_id", "reason")
+    read_table(spark, data_dir, "drafts").join(invalid, "request_id").write.mode("errorifexists").parquet(f"{out_dir}/drafts_quarantine")
+    return answers

@@ -10,6 +10,7 @@ from draftwise.operators import stats
 from draftwise.plans._sql import PICKS_CTE
 from draftwise.sources.csv import write_csv
 from draftwise.sources.tables import read_table
+from draftwise.sources.views import register_views
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,3 +278,17 @@ SELECT CAST(champion_id AS INT) AS champion_id, CAST(count(DISTINCT game_id) AS
        count(DISTINCT game_id) / (SELECT count(DISTINCT game_id) FROM matches) AS presence
 FROM picks WHERE champion_id IS NOT NULL GROUP BY champion_id
 """
+
+
+def sql_statistics(
+    spark: SparkSession, data_dir: str, statement: str = "SELECT * FROM champion_stats ORDER BY rate_win DESC"
+) -> DataFrame:
+    """Answer a SQL statement over the views ``matches``, ``pick_counts`` and ``champion_stats``.
+
+    The views stay open in the session for further statements.
+    """
+    register_views(spark, data_dir)
+    return spark.sql(statement)
+
+
+SQL_STATISTICS_SQL = f"SELECT * EXCLUDE (rank) FROM ({CHAMPION_LEADERBOARD_SQL})"

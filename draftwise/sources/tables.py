@@ -22,6 +22,7 @@ TABLES = (
     "participants",
     "participant_stats",
     "drafts",
+    "draft_players",
 )
 
 

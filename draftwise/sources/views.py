@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwise.operators.picks import to_picks
-from draftwise.operators.stats import champion_stats
+from draftwise.operators.stats import champion_stats, pick_rates
 from draftwise.sources.tables import read_table
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register ``matches``, ``champions``, ``picks`` and ``champion_stats`` temp views.
+    """Register ``matches``, ``champions``, ``picks``, ``pick_counts`` and ``champion_stats`` temp views.
 
     Views are lazy plans: ``spark.sql`` queries over them are optimised together
     with the view definitions (pruning and pushdown reach the Parquet scans).
@@ -21,7 +21,8 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
         "matches": matches,
         "champions": champions,
         "picks": to_picks(matches),
-        "champion_stats": champion_stats(matches, champions),
+        "pick_counts": pick_rates(matches).select("champion_id", "count_total"),
+        "champion_stats": champion_stats(matches, champions).drop("rank"),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

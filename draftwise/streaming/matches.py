@@ -12,7 +12,7 @@ from draftwise.operators.picks import to_picks
 from draftwise.streaming.commits import commit, compact, merge_latest, read_commits
 
 MATCH_ROW_SCHEMA = (
-    "game_id bigint, " + ", ".join(f"{c} int" for c in SLOT_COLUMNS) + ", fetched_at timestamp, body string"
+    "game_id bigint, " + ", ".join(f"{c} int" for c in SLOT_COLUMNS) + ", fetched_at timestamp, body_hash bigint"
 )
 DELTA_SCHEMA = "champion_id int, d_win bigint, d_fail bigint"
 
@@ -50,13 +50,13 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int
     p = _paths(root)
     parsed = ing.parse_matches(batch).cache()
     kept = ing.latest_valid(parsed)
-    rows = ing.pivot_matches(kept).join(kept.select("game_id", "body"), "game_id")
-    before = merge_latest(read_commits(spark, p["matches"], MATCH_ROW_SCHEMA, before=batch_id), ["game_id"], ["fetched_at", "body"])
+    rows = ing.pivot_matches(kept, "body_hash")
+    before = merge_latest(read_commits(spark, p["matches"], MATCH_ROW_SCHEMA, before=batch_id), ["game_id"], ["fetched_at", "body_hash"])
     old = before.join(rows.select("game_id"), "game_id", "left_semi")
     newer = rows.alias("n").join(old.alias("o"), "game_id", "left").filter(
         F.col("o.fetched_at").isNull()
-        | (F.struct(F.col("n.fetched_at"), F.col("n.body")) > F.struct(F.col("o.fetched_at"), F.col("o.body")))
-    ).select("game_id", *[F.col(f"n.{c}").alias(c) for c in [*SLOT_COLUMNS, "fetched_at", "body"]])
+        | (F.struct(F.col("n.fetched_at"), F.col("n.body_hash")) > F.struct(F.col("o.fetched_at"), F.col("o.body_hash")))
+    ).select("game_id", *[F.col(f"n.{c}").alias(c) for c in [*SLOT_COLUMNS, "fetched_at", "body_hash"]])
     replaced = old.join(newer.select("game_id"), "game_id", "left_semi")
     deltas = (
         _stat_rows(newer, 1)
@@ -94,13 +94,13 @@ def compact_matches(spark: SparkSession, root: str) -> str | None:
     Only the match rows are compacted: champion deltas are summed, and a sum
     over all batches is already what readers need.
     """
-    return compact(spark, _paths(root)["matches"], MATCH_ROW_SCHEMA, ["game_id"], ["fetched_at", "body"])
+    return compact(spark, _paths(root)["matches"], MATCH_ROW_SCHEMA, ["game_id"], ["fetched_at", "body_hash"])
 
 
 def match_table(spark: SparkSession, root: str) -> DataFrame:
     """The upserted match table: one row per game, its newest valid response."""
     rows = read_commits(spark, _paths(root)["matches"], MATCH_ROW_SCHEMA)
-    return merge_latest(rows, ["game_id"], ["fetched_at", "body"]).select("game_id", *SLOT_COLUMNS, "fetched_at")
+    return merge_latest(rows, ["game_id"], ["fetched_at", "body_hash"]).select("game_id", *SLOT_COLUMNS, "fetched_at")
 
 
 def quarantine_table(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -100,11 +100,12 @@ def test_recommend_last_pick_brute_force(spark, sf_small, fitted):
         feats = np.stack([lineup_features(digits, lu[:slot] + [c] + lu[slot + 1 :]) for c in cands])
         probs = forward(model, feats)
         best = max(range(len(cands)), key=lambda i: (probs[i], -cands[i]))
-        want[r["request_id"]] = (roles[slot], cands[best], float(probs[best]))
+        near = {c for c, p in zip(cands, probs) if probs[best] - p < 1e-12}
+        want[r["request_id"]] = (roles[slot], near, float(probs[best]))
     assert set(got) == set(want) and len(want) > 0
     for k, (role, cid, p) in want.items():
         assert got[k][0] == role and abs(got[k][2] - p) < 1e-9
-        assert got[k][1] == cid or abs(got[k][2] - p) < 1e-12
+        assert got[k][1] in cid
 
 
 def test_best_completion_brute_force(spark, sf_small, fitted):
@@ -135,10 +136,11 @@ def test_best_completion_brute_force(spark, sf_small, fitted):
             continue
         probs = forward(model, np.stack([lineup_features(digits, c) for c in comps]))
         best = max(range(len(comps)), key=lambda i: (probs[i], [-x for x in comps[i]]))
-        want[r["request_id"]] = (comps[best], float(probs[best]), len(comps))
+        near = [c for c, p in zip(comps, probs) if probs[best] - p < 1e-12]
+        want[r["request_id"]] = (near, float(probs[best]), len(comps))
     assert set(got) == set(want) and len(want) > 0
     for k, (lu, p, n) in want.items():
-        assert got[k][2] == n
+        assert got[k][2] == n and got[k][0] in lu
         assert abs(got[k][1] - p) < 1e-9
 
 

@@ -1,6 +1,8 @@
 """Files and tables: CSV round trips, snapshots, upserts and SQL views."""
 
+import csv as csv_module
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,8 +28,9 @@ def test_csv_round_trip_keeps_zeros_and_long_ids(spark, scratch_dir):
 def test_leaderboard_csv_in_rank_order(spark, sf_small, scratch_dir):
     board = statistics.run_champion_leaderboard(spark, sf_small, f"{scratch_dir}/board")
     text = spark.read.option("header", True).csv(f"{scratch_dir}/board")
-    ranks = [int(r["rank"]) for r in text.collect()]
-    assert sorted(ranks) == list(range(1, board.count() + 1))
+    parts = sorted(glob.glob(f"{scratch_dir}/board/*.csv"))
+    ranks = [int(r["rank"]) for part in parts for r in csv_module.DictReader(open(part, encoding="utf-8"))]
+    assert ranks == list(range(1, board.count() + 1)) and text.count() == len(ranks)
 
 
 def test_snapshot_rerun_replaces_only_its_date(spark, sf_small, scratch_dir):
@@ -87,17 +90,3 @@ def test_conform_casts_and_drops(spark):
     out = conform(df, {"pid": ("id", "int"), "win": ("win", "double")})
     assert out.columns == ["pid", "win"]
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, 2.5), (None, None)], key=repr)
-
-
-def test_ingest_chain_stages_nest(spark, sf_mid, scratch_dir):
-    chain = ingest.ingest_chain(spark, sf_mid)
-    accounts = {r[0] for r in chain["account"].select("account_id").collect()}
-    refs = chain["matchId"].collect()
-    assert {r["account_id"] for r in refs} <= accounts
-    games = {r["game_id"] for r in refs}
-    matched = {r[0] for r in chain["match"].select("game_id").collect()}
-    assert matched <= games
-    assert {r[0] for r in chain["champion"].select("game_id").collect()} <= matched
-    assert len(matched) > 0
-    paths = ingest.run_ingest_chain(spark, sf_mid, f"{scratch_dir}/chain", "2026-06-01")
-    assert set(paths) == {"account", "matchId", "match", "champion"}
