@@ -7,6 +7,7 @@ item stands for one value in the text throughout.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import numpy as np
@@ -120,19 +121,38 @@ class BenchmarkIndex:
         found = []
         for (row, item), pairs in groups.items():
             if len({there for _, there in pairs}) >= SHARE * self.sizes[item]:
-                share = self._consistent(pairs, values) / self.sizes[item]
+                share = self._best_copy(pairs, values, int(self.sizes[item])) / self.sizes[item]
                 if share >= SHARE:
                     found.append((row, self.item_ids[item], float(share)))
         return found
 
+    def _best_copy(self, pairs: list[tuple[int, int]], values: np.ndarray, size: int) -> int:
+        """The most windows of an item that match together, in the whole text or around one place.
+
+        Windows of one copy lie about as far apart in the text as in the item,
+        so copies with different values are told apart by that shift.
+        """
+        best = self._consistent(sorted(pairs), values)
+        pairs = sorted(pairs, key=lambda p: p[0] - p[1])
+        shifts = [here - there for here, there in pairs]
+        reach = max(there for _, there in pairs) - min(there for _, there in pairs) + WINDOW
+        for shift in sorted(set(shifts)):
+            if best == size:
+                break
+            near = pairs[bisect_left(shifts, shift - reach) : bisect_right(shifts, shift + reach)]
+            if len({there for _, there in near}) > best:
+                best = max(best, self._consistent(sorted(near, key=lambda p: (abs(p[0] - p[1] - shift), p)), values))
+        return best
+
     def _consistent(self, pairs: list[tuple[int, int]], values: np.ndarray) -> int:
-        """How many of an item's windows match with each of its values always standing for the same one."""
+        """How many of an item's windows match, in this order, with each of its values always standing for the same one."""
         stands: dict[int, int] = {}
         kept = set()
-        for here, there in sorted(pairs):
+        for here, there in pairs:
             mine, theirs = self.values[there : there + WINDOW].tolist(), values[here : here + WINDOW].tolist()
-            if all(stands.get(a, b) == b for a, b in zip(mine, theirs)):
-                stands.update(zip(mine, theirs))
+            new = dict(zip(mine, theirs))
+            if all(new[a] == b == stands.get(a, b) for a, b in zip(mine, theirs)):
+                stands.update(new)
                 kept.add(there)
         return len(kept)
 

@@ -44,6 +44,15 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_values_must_agree_within_one_copy_only(spark):
+    other = "If Peter buys 10 apples for 5 euros then how much must Peter pay for 20 apples at that price today"
+    mixed = "If Peter buys 10 apples for 5 euros then how much must Maria pay for 30 apples at that price today"
+    texts = [f"{mixed}. {ITEM}.", f"{ITEM[:50]} and so on. {other}.", f"{other}. {ITEM}.", f"{mixed}. " * 300, f"{mixed}. " * 300 + ITEM]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, ITEM)], "item_id bigint, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 4]
+
+
 @pytest.fixture(scope="module")
 def judge(spark):
     return personal_data.SpanJudge(spark)
