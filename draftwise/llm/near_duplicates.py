@@ -186,10 +186,10 @@ def linked_texts(docs: DataFrame, least: float = LEAST_JACCARD) -> DataFrame:
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that stand for their class; one row for each class."""
     kept = linked_texts(docs).where("kept").select("doc_id", "text_key").distinct().alias("k")
-    keyed = docs.withColumn("_key", F.xxhash64("text")).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._key") == F.col("k.text_key"))
-    single = F.row_number().over(Window.partitionBy("doc_id", "_key").orderBy("_key"))
-    return keyed.join(kept, same, "left_semi").withColumn("_row", single).where("_row = 1").select(*docs.columns)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_key") == F.col("k.text_key"))
+    single = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("text_key"))
+    return keyed.join(kept, same, "left_semi").withColumn("place", single).where("place = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

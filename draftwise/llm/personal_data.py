@@ -222,7 +222,9 @@ def redact(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     start = F.struct(F.from_json(F.lit("[]"), "array<string>").alias("text"), F.lit(0).alias("at"))
     spans = _in_order(F.concat("_exact", "_added"))
     clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col("text"))
-    return with_spans(docs, judge).withColumn("text", clean).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
+    return with_spans(rows, judge).select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def personal_data(docs: DataFrame, judge: SpanJudge) -> DataFrame:
