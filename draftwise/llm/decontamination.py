@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders. Windows of the resulting
 template are looked up by hash, and a match counts only if each value of the
-item stands for one value in the text throughout.
+item stands for one value in the text throughout. Items that consist of little
+but values are looked up with their real values.
 """
 
 from __future__ import annotations
@@ -34,18 +35,48 @@ UNITS = (
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 12, 13))
 _WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
+# First and next code points of scripts that put no spaces between words (Thai to
+# Burmese, Khmer, Chinese and Japanese), and of signs beyond ASCII.
+_UNSPACED = np.array([
+    0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0x3000, 0x3005, 0x3008, 0x3021, 0x3030, 0x3031, 0x3130, 0x31A0, 0x3200,
+    0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000,
+])
+_SIGNS = np.array([
+    0x2000, 0x2070, 0x3000, 0x3005, 0x3008, 0x3021, 0x3030, 0x3031, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66,
+])
+
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and which begin one; a character of a script without spaces is a word."""
+    inside = _WORD[data]
+    lead = np.flatnonzero(data >= 0xE0)
+    size = np.where(data[lead] >= 0xF0, 4, 3)
+    code = data[lead].astype(np.int64) & np.where(size == 4, 7, 15)
+    for i in (1, 2, 3):
+        code = np.where(i < size, code << 6 | data[np.minimum(lead + i, len(data) - 1)] & 63, code)
+    within = lambda edges: np.searchsorted(edges, code, side="right") % 2 == 1
+    sign, alone = within(_SIGNS), within(_UNSPACED)
+    for i in range(3):
+        inside[lead[sign] + i] = False
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[lead[alone]] = True
+    after = (lead + size)[alone]
+    after = after[after < len(data)]
+    begins[after] = inside[after]
+    return inside, begins
+
 
 def template(texts: pa.Array):
-    """Words of all texts as templates: hash, own value (0 for plain words), and the texts' offsets.
+    """Words of all texts: hash in the template, hash of the word itself, and the texts' offsets.
 
-    A word is a run of letters and digits. It is a number if it begins with a
+    The two hashes differ for values. A word is a run of letters and digits, or
+    one character of a script without spaces. It is a number if it begins with a
     digit, and a name if it begins with a capital other than at the start of a
     sentence. Letter case counts for names only.
     """
     data, offsets = text_buffer(texts)
-    begins = _WORD[data]
-    inside = begins.copy()
-    begins[1:] &= ~inside[:-1]
+    inside, begins = _words(data)
     first = offsets[:-1][np.diff(offsets) > 0]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
@@ -69,7 +100,7 @@ def template(texts: pa.Array):
     capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
     number = (head >= 48) & (head <= 57)
     slot = np.select([number, np.isin(value, _UNIT_VALUES), capital & ~opens], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return np.where(slot > 0, slot, value), np.where(slot > 0, value, np.uint64(0)), text_offsets
+    return np.where(slot > 0, slot, value), value, text_offsets
 
 
 def _hash_word(word: str) -> int:
@@ -80,36 +111,60 @@ def _hash_word(word: str) -> int:
 _UNIT_VALUES = np.array([_hash_word(w) for w in UNITS], np.uint64)
 
 
-def windows(signs: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of all windows that lie in one text and have more plain words than slots."""
-    count = max(0, len(signs) - WINDOW + 1)
-    gram, slots = np.zeros(count, np.uint64), np.zeros(count, np.int8)
-    for i in range(WINDOW):
-        gram = mixed(gram + signs[i : i + count] * POWERS[i])
-        slots += values[i : i + count] > 0
-    whole = np.repeat(offsets[1:], np.diff(offsets))[:count] - np.arange(count) >= WINDOW
-    at = np.flatnonzero(whole & (2 * slots < WINDOW))
-    return gram[at], at
+def _runs(words: np.ndarray, offsets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``count`` words from each word on, and whether they lie in one text."""
+    places = max(0, len(words) - count + 1)
+    gram = np.full(places, WINDOW - count, np.uint64)
+    for i in range(count):
+        gram = mixed(gram + words[i : i + places] * POWERS[i])
+    return gram, np.repeat(offsets[1:], np.diff(offsets))[:places] - np.arange(places) >= count
+
+
+def windows(signs: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and first words of all windows that lie in one text, and whether they are templates.
+
+    Windows with more values than plain words say little as templates, and are
+    hashed with their real values.
+    """
+    gram, whole = _runs(signs, offsets, WINDOW)
+    slots = np.convolve(signs != words, np.ones(WINDOW, np.int8), "valid") if len(gram) else np.zeros(0, np.int8)
+    general = 2 * slots < WINDOW
+    gram = np.where(general, gram, _runs(words, offsets, WINDOW)[0])
+    return gram[whole], np.flatnonzero(whole), general[whole]
 
 
 class BenchmarkIndex:
-    """Template windows of a bounded block of benchmark items."""
+    """Windows of a bounded block of benchmark items.
+
+    Templates stand for an item if it has any, else windows with real values.
+    Items shorter than a window are kept whole.
+    """
 
     def __init__(self, item_ids: list[int], texts: list[str]):
         self.item_ids = item_ids
-        signs, self.values, offsets = template(pa.array(texts, pa.string()))
-        grams, at = windows(signs, self.values, offsets)
+        signs, words, offsets = template(pa.array(texts, pa.string()))
+        self.values = np.where(signs != words, words, np.uint64(0))
+        grams, at, general = windows(signs, words, offsets)
+        items = np.searchsorted(offsets, at, side="right") - 1
+        used = general | (np.bincount(items[general], minlength=len(item_ids)) == 0)[items]
+        grams, at = grams[used], at[used]
         order = np.argsort(grams, kind="stable")
         self.grams, self.at = grams[order], at[order]
         self.items = np.searchsorted(offsets, self.at, side="right") - 1
         self.sizes = np.bincount(self.items, minlength=len(item_ids))
         self.maybe = np.zeros(1 << 24, bool)
         self.maybe[self.grams >> np.uint64(40)] = True
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < WINDOW)).tolist():
+            own = words[offsets[item] : offsets[item + 1]]
+            gram = int(_runs(own, np.array([0, len(own)]), len(own))[0][0])
+            self.short.setdefault(len(own), {}).setdefault(gram, []).append(item)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """Row, item id and share of the item's windows, for all items that a text holds."""
-        signs, values, offsets = template(texts)
-        grams, at = windows(signs, values, offsets)
+        signs, words, offsets = template(texts)
+        values = np.where(signs != words, words, np.uint64(0))
+        grams, at, _ = windows(signs, words, offsets)
         near = self.maybe[grams >> np.uint64(40)]
         grams, at = grams[near], at[near]
         low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, side="right")
@@ -118,7 +173,7 @@ class BenchmarkIndex:
         for a, b, here, row in zip(low.tolist(), high.tolist(), at.tolist(), rows.tolist()):
             for k in range(a, b):
                 groups[row, int(self.items[k])].append((here, int(self.at[k])))
-        found = []
+        found = self._find_short(words, offsets)
         for (row, item), pairs in groups.items():
             if len({there for _, there in pairs}) >= SHARE * self.sizes[item]:
                 share = self._best_copy(pairs, values, int(self.sizes[item])) / self.sizes[item]
@@ -126,6 +181,17 @@ class BenchmarkIndex:
                     found.append((row, self.item_ids[item], float(share)))
         return found
 
+    def _find_short(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
+        """Exact copies of the items that are shorter than a window."""
+        found = []
+        for count, items in self.short.items():
+            grams, whole = _runs(words, offsets, count)
+            at = np.flatnonzero(whole & np.isin(grams, np.array(list(items), np.uint64)))
+            rows = np.searchsorted(offsets, at, side="right") - 1
+            for row, gram in set(zip(rows.tolist(), grams[at].tolist())):
+                found += [(row, self.item_ids[item], 1.0) for item in items[gram]]
+        return found
+
     def _best_copy(self, pairs: list[tuple[int, int]], values: np.ndarray, size: int) -> int:
         """The most windows of an item that match together, in the whole text or around one place.
 
@@ -160,8 +226,9 @@ class BenchmarkIndex:
 def benchmark_blocks(benchmark: DataFrame, most_words: int = BLOCK_WORDS):
     """Indexes over all benchmark items, each of about ``most_words`` words at most."""
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
-    total = items.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
-    blocks = total // most_words + 1
+    beyond_ascii = F.octet_length("text") - F.length("text")  # two for a character that is a word
+    total = items.agg(F.sum(F.size(F.split("text", " ")) + beyond_ascii / 2)).first()[0] or 0
+    blocks = int(total // most_words) + 1
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         if part:
@@ -171,7 +238,8 @@ def benchmark_blocks(benchmark: DataFrame, most_words: int = BLOCK_WORDS):
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` for each text that holds a benchmark item.
 
-    Items and texts under five words, null texts included, match nothing.
+    Items under five words match wherever all their words stand in a row. Items
+    and texts without words, null texts included, match nothing.
     """
     kinds = "doc_id bigint, item_id bigint, share double"
     spark = docs.sparkSession

@@ -53,6 +53,24 @@ def test_values_must_agree_within_one_copy_only(spark):
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 4]
 
 
+def test_items_of_values_short_items_and_unspaced_scripts_are_found(spark):
+    items = {
+        1: "What is 12 + 35 * 7 - 4?",
+        2: "Anna, Peter, Maria, Tom, Rosa, Ivan",
+        3: "小明有12个苹果,他吃了3个。还剩几个?",
+        4: "りんごはいくつありますか",
+        5: "Define entropy briefly",
+    }
+    texts = {i: f"Before it. {item} And after." for i, item in items.items()}
+    texts |= {
+        11: "What is 12 + 35 * 8 - 4?", 12: "Anna, Peter, Maria, Rosa, Tom, Ivan", 13: "前文。小明有20个苹果,他吃了5个。还剩几个?后文。",
+        14: "りんごはどこにありますか", 15: "Define entropy", 16: "Define entropy. Then briefly", 17: None,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in items), (13, 3)]
+
+
 @pytest.fixture(scope="module")
 def judge(spark):
     return personal_data.SpanJudge(spark)
