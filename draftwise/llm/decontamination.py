@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,13 +69,26 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inside, begins
 
 
-def template(texts: pa.Array):
-    """Words of all texts: hash in the template, hash of the word itself, and the texts' offsets.
+class Template(NamedTuple):
+    """Words of texts: hash in the template, hash of the word itself, which open a sentence, and the texts' offsets.
 
-    The two hashes differ for values. A word is a run of letters and digits, or
-    one character of a script without spaces. It is a number if it begins with a
-    digit, and a name if it begins with a capital other than at the start of a
-    sentence. Letter case counts for names only.
+    The two hashes differ for values. ``openers`` are words with a capital that
+    may as well be names.
+    """
+
+    signs: np.ndarray
+    words: np.ndarray
+    openers: np.ndarray
+    offsets: np.ndarray
+
+
+def template(texts: pa.Array) -> Template:
+    """The words of all texts.
+
+    A word is a run of letters and digits, or one character of a script without
+    spaces. It is a number if it begins with a digit, and a name if it begins
+    with a capital other than at the start of a sentence. Letter case counts for
+    names only.
     """
     data, offsets = text_buffer(texts)
     inside, begins = _words(data)
@@ -82,7 +97,7 @@ def template(texts: pa.Array):
     starts = np.flatnonzero(begins)
     text_offsets = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), text_offsets
+        return Template(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), text_offsets)
     at = np.flatnonzero(inside)
     edges = np.searchsorted(at, starts)
     lengths = np.diff(np.append(edges, len(at)))
@@ -100,7 +115,7 @@ def template(texts: pa.Array):
     capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
     number = (head >= 48) & (head <= 57)
     slot = np.select([number, np.isin(value, _UNIT_VALUES), capital & ~opens], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return np.where(slot > 0, slot, value), value, text_offsets
+    return Template(np.where(slot > 0, slot, value), value, capital & opens & (slot == 0), text_offsets)
 
 
 def _hash_word(word: str) -> int:
@@ -111,26 +126,39 @@ def _hash_word(word: str) -> int:
 _UNIT_VALUES = np.array([_hash_word(w) for w in UNITS], np.uint64)
 
 
-def _runs(words: np.ndarray, offsets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``count`` words from each word on, and whether they lie in one text."""
-    places = max(0, len(words) - count + 1)
-    gram = np.full(places, WINDOW - count, np.uint64)
-    for i in range(count):
-        gram = mixed(gram + words[i : i + places] * POWERS[i])
-    return gram, np.repeat(offsets[1:], np.diff(offsets))[:places] - np.arange(places) >= count
+def _joined(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of runs of words, given as an array for each place in the run."""
+    gram = np.zeros(len(words[0]), np.uint64)
+    for i, word in enumerate(words):
+        gram = mixed(gram + word * POWERS[i])
+    return gram
+
 
+def _whole(offsets: np.ndarray, count: int) -> np.ndarray:
+    """First words of all runs of ``count`` words that lie in one text."""
+    return np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1]) >= count)
 
-def windows(signs: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and first words of all windows that lie in one text, and whether they are templates.
 
-    Windows with more values than plain words say little as templates, and are
-    hashed with their real values.
+def windows(texts: Template) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+    """Hashes and first words of all windows, whether values outnumber plain words, and whether these are real values.
+
+    Each sentence opener is read both as a plain word and as a name, in all
+    combinations. A window without any plain word says nothing as a template.
+    Windows with more values than plain words also come with their real values.
     """
-    gram, whole = _runs(signs, offsets, WINDOW)
-    slots = np.convolve(signs != words, np.ones(WINDOW, np.int8), "valid") if len(gram) else np.zeros(0, np.int8)
-    general = 2 * slots < WINDOW
-    gram = np.where(general, gram, _runs(words, offsets, WINDOW)[0])
-    return gram[whole], np.flatnonzero(whole), general[whole]
+    at = _whole(texts.offsets, WINDOW)
+    marks = lambda flags: sum((flags[at + i].astype(np.uint8) << i for i in range(WINDOW)), np.zeros(len(at), np.uint8))
+    slots, openers = marks(texts.signs != texts.words), marks(texts.openers)
+    rich = 2 * np.bitwise_count(slots) > WINDOW
+    yield _joined([texts.words[at[rich] + i] for i in range(WINDOW)]), at[rich], rich[rich], True
+    for names in range(1 << WINDOW):
+        if names == 1:  # from here on, windows with openers only
+            at, slots, openers, rich = (x[openers > 0] for x in (at, slots, openers, rich))
+        read = (openers & names == names) & (slots | names != (1 << WINDOW) - 1)
+        if read.any():
+            here = at[read]
+            signs = [np.full(len(here), _NAME) if names >> i & 1 else texts.signs[here + i] for i in range(WINDOW)]
+            yield _joined(signs), here, rich[read], False
 
 
 class BenchmarkIndex:
@@ -142,41 +170,44 @@ class BenchmarkIndex:
 
     def __init__(self, item_ids: list[int], texts: list[str]):
         self.item_ids = item_ids
-        signs, words, offsets = template(pa.array(texts, pa.string()))
-        self.values = np.where(signs != words, words, np.uint64(0))
-        grams, at, general = windows(signs, words, offsets)
-        items = np.searchsorted(offsets, at, side="right") - 1
-        used = general | (np.bincount(items[general], minlength=len(item_ids)) == 0)[items]
-        grams, at = grams[used], at[used]
+        own = template(pa.array(texts, pa.string()))
+        self.openers, offsets = own.openers, own.offsets
+        self.values = np.where((own.signs != own.words) | own.openers, own.words, np.uint64(0))
+        item_of = np.repeat(np.arange(len(item_ids)), np.diff(offsets))
+        found = list(windows(own))
+        general = np.zeros(len(item_ids), bool)
+        for _, at, rich, _ in found:
+            general[item_of[at[~rich]]] = True
+        used = [~rich | (real & ~general[item_of[at]]) for _, at, rich, real in found]
+        grams, at = (np.concatenate([x[i][keep] for x, keep in zip(found, used)]) for i in (0, 1))
         order = np.argsort(grams, kind="stable")
         self.grams, self.at = grams[order], at[order]
-        self.items = np.searchsorted(offsets, self.at, side="right") - 1
-        self.sizes = np.bincount(self.items, minlength=len(item_ids))
+        self.items = item_of[self.at]
+        self.sizes = np.bincount(item_of[np.unique(at)], minlength=len(item_ids))
         self.maybe = np.zeros(1 << 24, bool)
         self.maybe[self.grams >> np.uint64(40)] = True
         self.short: dict[int, dict[int, list[int]]] = {}
         for item in np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < WINDOW)).tolist():
-            own = words[offsets[item] : offsets[item + 1]]
-            gram = int(_runs(own, np.array([0, len(own)]), len(own))[0][0])
-            self.short.setdefault(len(own), {}).setdefault(gram, []).append(item)
+            words = own.words[offsets[item] : offsets[item + 1]]
+            self.short.setdefault(len(words), {}).setdefault(int(_joined(list(words[:, None]))[0]), []).append(item)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """Row, item id and share of the item's windows, for all items that a text holds."""
-        signs, words, offsets = template(texts)
-        values = np.where(signs != words, words, np.uint64(0))
-        grams, at, _ = windows(signs, words, offsets)
-        near = self.maybe[grams >> np.uint64(40)]
-        grams, at = grams[near], at[near]
-        low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, side="right")
-        rows = np.searchsorted(offsets, at, side="right") - 1
-        groups = defaultdict(list)
-        for a, b, here, row in zip(low.tolist(), high.tolist(), at.tolist(), rows.tolist()):
-            for k in range(a, b):
-                groups[row, int(self.items[k])].append((here, int(self.at[k])))
+        read = template(texts)
+        words, offsets = read.words, read.offsets
+        groups = defaultdict(set)
+        for grams, at, _, _ in windows(read):
+            near = self.maybe[grams >> np.uint64(40)]
+            grams, at = grams[near], at[near]
+            low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, side="right")
+            rows = np.searchsorted(offsets, at, side="right") - 1
+            for a, b, here, row in zip(low.tolist(), high.tolist(), at.tolist(), rows.tolist()):
+                for k in range(a, b):
+                    groups[row, int(self.items[k])].add((here, int(self.at[k])))
         found = self._find_short(words, offsets)
         for (row, item), pairs in groups.items():
             if len({there for _, there in pairs}) >= SHARE * self.sizes[item]:
-                share = self._best_copy(pairs, values, int(self.sizes[item])) / self.sizes[item]
+                share = self._best_copy(pairs, words, int(self.sizes[item])) / self.sizes[item]
                 if share >= SHARE:
                     found.append((row, self.item_ids[item], float(share)))
         return found
@@ -185,20 +216,21 @@ class BenchmarkIndex:
         """Exact copies of the items that are shorter than a window."""
         found = []
         for count, items in self.short.items():
-            grams, whole = _runs(words, offsets, count)
-            at = np.flatnonzero(whole & np.isin(grams, np.array(list(items), np.uint64)))
-            rows = np.searchsorted(offsets, at, side="right") - 1
-            for row, gram in set(zip(rows.tolist(), grams[at].tolist())):
+            at = _whole(offsets, count)
+            grams = _joined([words[at + i] for i in range(count)])
+            held = np.isin(grams, np.array(list(items), np.uint64))
+            rows = np.searchsorted(offsets, at[held], side="right") - 1
+            for row, gram in set(zip(rows.tolist(), grams[held].tolist())):
                 found += [(row, self.item_ids[item], 1.0) for item in items[gram]]
         return found
 
-    def _best_copy(self, pairs: list[tuple[int, int]], values: np.ndarray, size: int) -> int:
+    def _best_copy(self, pairs: set[tuple[int, int]], words: np.ndarray, size: int) -> int:
         """The most windows of an item that match together, in the whole text or around one place.
 
         Windows of one copy lie about as far apart in the text as in the item,
         so copies with different values are told apart by that shift.
         """
-        best = self._consistent(sorted(pairs), values)
+        best = self._consistent(sorted(pairs), words)
         pairs = sorted(pairs, key=lambda p: p[0] - p[1])
         shifts = [here - there for here, there in pairs]
         reach = max(there for _, there in pairs) - min(there for _, there in pairs) + WINDOW
@@ -207,17 +239,22 @@ class BenchmarkIndex:
                 break
             near = pairs[bisect_left(shifts, shift - reach) : bisect_right(shifts, shift + reach)]
             if len({there for _, there in near}) > best:
-                best = max(best, self._consistent(sorted(near, key=lambda p: (abs(p[0] - p[1] - shift), p)), values))
+                best = max(best, self._consistent(sorted(near, key=lambda p: (abs(p[0] - p[1] - shift), p)), words))
         return best
 
-    def _consistent(self, pairs: list[tuple[int, int]], values: np.ndarray) -> int:
-        """How many of an item's windows match, in this order, with each of its values always standing for the same one."""
+    def _consistent(self, pairs: list[tuple[int, int]], words: np.ndarray) -> int:
+        """How many of an item's windows match, in this order, with each of its values always standing for the same one.
+
+        A sentence opener that is the same in the text may be a plain word, and binds nothing.
+        """
         stands: dict[int, int] = {}
         kept = set()
         for here, there in pairs:
-            mine, theirs = self.values[there : there + WINDOW].tolist(), values[here : here + WINDOW].tolist()
-            new = dict(zip(mine, theirs))
-            if all(new[a] == b == stands.get(a, b) for a, b in zip(mine, theirs)):
+            own = slice(there, there + WINDOW)
+            mine, theirs, openers = (x.tolist() for x in (self.values[own], words[here : here + WINDOW], self.openers[own]))
+            bound = [(a, b) for a, b, opener in zip(mine, theirs, openers) if a and not (opener and a == b)]
+            new = dict(bound)
+            if all(new[a] == b == stands.get(a, b) for a, b in bound):
                 stands.update(new)
                 kept.add(there)
         return len(kept)

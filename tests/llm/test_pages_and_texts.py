@@ -71,6 +71,14 @@ def test_items_of_values_short_items_and_unspaced_scripts_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in items), (13, 3)]
 
 
+def test_names_that_open_sentences_can_be_replaced(spark):
+    item = "Anna buys 12 apples. Anna eats 3 apples. Anna gives 2 apples to Tom. How many apples does Anna have now?"
+    texts = [item.replace("Anna", "Peter"), f"Before it, {item.replace('Anna', 'Peter')}", "Peter has 12 apples. How many apples does Anna have now?", item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.share) for r in found.collect()) == [(0, 1.0), (1, 1.0), (3, 1.0)]
+
+
 @pytest.fixture(scope="module")
 def judge(spark):
     return personal_data.SpanJudge(spark)
