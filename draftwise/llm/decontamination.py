@@ -23,7 +23,9 @@ from draftwise.llm.text_features import LOWER, POWERS
 from draftwise.sources.tables import read_table
 
 WINDOW = 5  # words
-SHARE = 0.8  # of an item's windows that a text must hold
+SHARE = 0.8  # of the windows of an item, or of a long stretch of it, that a text must hold
+STRETCH = 13  # words of an item in a row that count whatever their share of it
+CHARACTER = 0.5  # what a character of a script without spaces counts as a word
 BLOCK_WORDS = 1_000_000  # benchmark words that are looked up in one pass over the texts
 SLICE_BYTES = 2 << 20
 
@@ -48,8 +50,8 @@ _SIGNS = np.array([
 ])
 
 
-def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes belong to words, and which begin one; a character of a script without spaces is a word."""
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes belong to words, which begin one, and which begin a character of a script without spaces, a word by itself."""
     inside = _WORD[data]
     lead = np.flatnonzero(data >= 0xE0)
     size = np.where(data[lead] >= 0xF0, 4, 3)
@@ -66,19 +68,20 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     after = (lead + size)[alone]
     after = after[after < len(data)]
     begins[after] = inside[after]
-    return inside, begins
+    return inside, begins, lead[alone]
 
 
 class Template(NamedTuple):
-    """Words of texts: hash in the template, hash of the word itself, which open a sentence, and the texts' offsets.
+    """Words of texts: hash in the template and of the word itself, and where each text begins and ends.
 
     The two hashes differ for values. ``openers`` are words with a capital that
-    may as well be names.
+    open a sentence and may as well be names. ``weights`` are lengths in words.
     """
 
     signs: np.ndarray
     words: np.ndarray
     openers: np.ndarray
+    weights: np.ndarray
     offsets: np.ndarray
 
 
@@ -91,13 +94,13 @@ def template(texts: pa.Array) -> Template:
     names only.
     """
     data, offsets = text_buffer(texts)
-    inside, begins = _words(data)
+    inside, begins, characters = _words(data)
     first = offsets[:-1][np.diff(offsets) > 0]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
     text_offsets = np.searchsorted(starts, offsets)
     if not len(starts):
-        return Template(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), text_offsets)
+        return Template(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0), text_offsets)
     at = np.flatnonzero(inside)
     edges = np.searchsorted(at, starts)
     lengths = np.diff(np.append(edges, len(at)))
@@ -115,7 +118,9 @@ def template(texts: pa.Array) -> Template:
     capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
     number = (head >= 48) & (head <= 57)
     slot = np.select([number, np.isin(value, _UNIT_VALUES), capital & ~opens], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return Template(np.where(slot > 0, slot, value), value, capital & opens & (slot == 0), text_offsets)
+    weights = np.ones(len(starts))
+    weights[np.searchsorted(starts, characters)] = CHARACTER
+    return Template(np.where(slot > 0, slot, value), value, capital & opens & (slot == 0), weights, text_offsets)
 
 
 def _hash_word(word: str) -> int:
@@ -173,6 +178,7 @@ class BenchmarkIndex:
         own = template(pa.array(texts, pa.string()))
         self.openers, offsets = own.openers, own.offsets
         self.values = np.where((own.signs != own.words) | own.openers, own.words, np.uint64(0))
+        self.length = np.append(0, np.cumsum(own.weights))
         item_of = np.repeat(np.arange(len(item_ids)), np.diff(offsets))
         found = list(windows(own))
         general = np.zeros(len(item_ids), bool)
@@ -192,7 +198,7 @@ class BenchmarkIndex:
             self.short.setdefault(len(words), {}).setdefault(int(_joined(list(words[:, None]))[0]), []).append(item)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
-        """Row, item id and share of the item's windows, for all items that a text holds."""
+        """Row, item id and share of the item's windows, for all items that a text holds whole or a long stretch of."""
         read = template(texts)
         words, offsets = read.words, read.offsets
         groups = defaultdict(set)
@@ -206,10 +212,13 @@ class BenchmarkIndex:
                     groups[row, int(self.items[k])].add((here, int(self.at[k])))
         found = self._find_short(words, offsets)
         for (row, item), pairs in groups.items():
-            if len({there for _, there in pairs}) >= SHARE * self.sizes[item]:
-                share = self._best_copy(pairs, words, int(self.sizes[item])) / self.sizes[item]
-                if share >= SHARE:
-                    found.append((row, self.item_ids[item], float(share)))
+            size, most = int(self.sizes[item]), 0
+            if len({there for _, there in pairs}) >= SHARE * size:
+                most = self._best_copy(pairs, words, size)
+            if most < SHARE * size:
+                most = self._best_stretch(pairs, words)
+            if most:
+                found.append((row, self.item_ids[item], most / size))
         return found
 
     def _find_short(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
@@ -242,6 +251,25 @@ class BenchmarkIndex:
                 best = max(best, self._consistent(sorted(near, key=lambda p: (abs(p[0] - p[1] - shift), p)), words))
         return best
 
+    def _best_stretch(self, pairs: set[tuple[int, int]], words: np.ndarray) -> int:
+        """The most windows that match together in a long stretch of an item, which the text follows word by word.
+
+        Values must agree over a whole stretch as they must over a whole item.
+        """
+        stretches: list[list[tuple[int, int]]] = []
+        for here, there in sorted(pairs, key=lambda p: (p[0] - p[1], p)):
+            step = there - stretches[-1][-1][1] if stretches else 0
+            if 0 < step <= WINDOW and here - stretches[-1][-1][0] == step:
+                stretches[-1].append((here, there))
+            else:
+                stretches.append([(here, there)])
+        best = 0
+        for stretch in stretches:
+            if self.length[stretch[-1][1] + WINDOW] - self.length[stretch[0][1]] >= STRETCH and len(stretch) > best:
+                most = self._consistent(stretch, words)
+                best = max(best, most if most >= SHARE * len(stretch) else 0)
+        return best
+
     def _consistent(self, pairs: list[tuple[int, int]], words: np.ndarray) -> int:
         """How many of an item's windows match, in this order, with each of its values always standing for the same one.
 
@@ -273,7 +301,7 @@ def benchmark_blocks(benchmark: DataFrame, most_words: int = BLOCK_WORDS):
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``share`` for each text that holds a benchmark item.
+    """``doc_id``, ``item_id`` and ``share`` for each text that holds a benchmark item or a long stretch of one.
 
     Items under five words match wherever all their words stand in a row. Items
     and texts without words, null texts included, match nothing.
@@ -297,7 +325,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text holds no benchmark item."""
+    """The rows of ``docs``, with all their columns, whose text holds no benchmark item or long stretch of one."""
     for index in benchmark_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -79,6 +79,18 @@ def test_names_that_open_sentences_can_be_replaced(spark):
     assert sorted((r.doc_id, r.share) for r in found.collect()) == [(0, 1.0), (1, 1.0), (3, 1.0)]
 
 
+def test_long_stretches_of_items_are_found(spark):
+    words = [f"{a}{b}" for a in ("ab", "cd", "ef", "gh", "ij", "kl") for b in "abcdefghijklmnopqrstuvwxy"] * 2
+    words = [w + ("x" if i >= 150 else "") for i, w in enumerate(words)]
+    item = " ".join(words)
+    question = f"{ITEM}? (a) six dollars and nothing more (b) nine dollars and some small change (c) whatever the seller likes to ask"
+    renamed = ITEM.replace("Anna", "Peter").replace("12", "10").replace("24", "20")
+    texts = [" ".join(words[50:250]), " ".join(words[50:62]), " ".join(words[1:40]), f"Before it. {ITEM}?", f"{renamed}?", renamed.replace("Peter", "Maria", 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, item), (8, question)], "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 7), (2, 7), (3, 8), (4, 8)]
+
+
 @pytest.fixture(scope="module")
 def judge(spark):
     return personal_data.SpanJudge(spark)
