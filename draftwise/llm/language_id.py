@@ -97,7 +97,7 @@ def fit(rows: np.ndarray, langs: list[str]) -> LanguageModel:
 
 def train(docs: DataFrame, most: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Fit on at most ``most`` texts with a language; none without such texts."""
-    sample = labelled_sample(docs.where(F.col("text").rlike(r"\p{L}")), "lang", most).select("text", "lang")
+    sample = labelled_sample(docs.where(F.col("text").rlike(r"\p{L}")), "lang", most)[0].select("text", "lang")
 
     def featured(batches):
         for batch in batches:

@@ -12,15 +12,18 @@ def held_out():
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def labelled_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows with a label, drawn by a hash of ``doc_id`` with like numbers for each label."""
+def labelled_sample(rows: DataFrame, label: str, most: int) -> tuple[DataFrame, dict]:
+    """At most ``most`` rows with a label, and how many rows there are of each label in all.
+
+    They are drawn by a hash of ``doc_id`` with like numbers for each label.
+    """
     rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().orderBy(F.desc("count")).limit(most).collect()
+    counts = dict(map(tuple, rows.groupBy(label).count().orderBy(F.desc("count")).limit(most).collect()))
     if not counts:
-        return rows.limit(0)
-    shares = F.create_map(*(F.lit(x) for r in counts for x in (r[0], most / len(counts) / r[1])))
+        return rows.limit(0), counts
+    shares = F.create_map(*(F.lit(x) for name, count in counts.items() for x in (name, most / len(counts) / count)))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return rows.where(draw < shares[F.col(label)]).orderBy(draw, "doc_id").limit(most)
+    return rows.where(draw < shares[F.col(label)]).orderBy(draw, "doc_id").limit(most), counts
 
 
 def fit_hinge(rows: np.ndarray, signs: np.ndarray, cost: float = 1.0, rounds: int = 30) -> np.ndarray:

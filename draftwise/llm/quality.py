@@ -47,8 +47,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True, dtype=np.float32), 1))
 
 
-def fit(rows: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Fit on indicators and their labels; a fifth of the rows sets the probabilities."""
+def fit(rows: np.ndarray, good: np.ndarray, odds: float) -> QualityModel:
+    """Fit on indicators and their labels; a fifth of the rows sets the probabilities.
+
+    ``odds`` are those of good to bad texts where the rows were drawn from, which
+    may differ from those among the rows.
+    """
     if good.all() or not good.any():
         return QualityModel(np.zeros(rows.shape[1] + 1, np.float32), 0.0, 4.0 if good.all() else -4.0)
     last = np.arange(len(rows)) % 5 == 4
@@ -59,12 +63,13 @@ def fit(rows: np.ndarray, good: np.ndarray) -> QualityModel:
     ratio = np.append(ratio / np.abs(ratio).max(), 1.0).astype(np.float32)
     weights = fit_hinge(_unit(rows[~last]) * ratio[:-1], np.where(good[~last], 1.0, -1.0), cost=10) * ratio
     checked = last if last.any() else ~last
-    return QualityModel(weights, *calibrate(margins(_unit(rows[checked]), weights), good[checked]))
+    slope, shift = calibrate(margins(_unit(rows[checked]), weights), good[checked])
+    return QualityModel(weights, slope, shift + float(np.log(odds * (~good[checked]).sum() / good[checked].sum())))
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on at most ``most`` texts whose ``quality`` is 0 or 1; none without such texts."""
-    sample = labelled_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"), "quality", most)
+    sample, counts = labelled_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"), "quality", most)
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "quality")
 
     def featured(batches):
@@ -78,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> Qualit
         return None
     found = found.sample(frac=1, random_state=5)
     rows = np.unpackbits(np.stack([np.frombuffer(r, np.uint8) for r in found.row]), axis=1)
-    return fit(rows.view(bool), found.quality.to_numpy() == 1)
+    return fit(rows.view(bool), found.quality.to_numpy() == 1, counts.get(1, 0) / max(1, counts.get(0, 0)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

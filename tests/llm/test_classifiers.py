@@ -37,3 +37,13 @@ def test_without_labels_nothing_is_judged(spark, sf_small):
     assert {r.lang_pred for r in language_id.predict_languages(docs, None).collect()} == {"und"}
     model = quality.train(docs, read_table(spark, sf_small, "labels").limit(0))
     assert model is None and quality.without_poor(docs, model).count() == docs.count()
+
+
+def test_scores_follow_the_share_of_good_texts_in_samples_of_any_size(spark):
+    # Of the plain texts 90 % are good, of the others 40 %.
+    rows = [(i, "plain words only" if i % 10 else "SIGNS | and | CAPITALS", int(i // 10 % 10 > 0 if i % 10 else i // 10 % 10 > 5)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    for most in (1000, 6000):
+        model = quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), most)
+        scores = {r.text: r.score for r in quality.score_quality(docs.limit(20), model).join(docs, "doc_id").collect()}
+        assert abs(scores["plain words only"] - 0.9) < 0.05 and scores["SIGNS | and | CAPITALS"] < 0.6
