@@ -29,16 +29,28 @@ def labelled_sample(rows: DataFrame, label: str, most: int) -> tuple[DataFrame,
 def fit_hinge(rows: np.ndarray, signs: np.ndarray, cost: float = 1.0, rounds: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine by dual coordinate descent; the last is the bias."""
     rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32)
-    squares = np.einsum("ij,ij->i", rows, rows)
-    weights, duals = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows))
+    return _descend(rows, [slice(None)] * len(rows), rows.shape[1], signs, cost, rounds)
+
+
+def fit_sparse_hinge(
+    rows: list[np.ndarray], columns: list[np.ndarray], width: int, signs: np.ndarray, cost: float = 1.0, rounds: int = 30
+) -> np.ndarray:
+    """The same for rows of ``width`` columns, given as their values other than 0 and the columns of these."""
+    rows = [np.append(r, 1).astype(np.float32) for r in rows]
+    return _descend(rows, [np.append(c, width) for c in columns], width + 1, signs, cost, rounds)
+
+
+def _descend(rows, columns, width: int, signs: np.ndarray, cost: float, rounds: int) -> np.ndarray:
+    squares = np.array([r @ r for r in rows])
+    weights, duals = np.zeros(width, np.float32), np.zeros(len(rows))
     order = np.random.default_rng(7)
     for _ in range(rounds):
         moved = 0.0
         for i in order.permutation(len(rows)):
-            slope = signs[i] * float(rows[i] @ weights) - 1
+            slope = signs[i] * float(rows[i] @ weights[columns[i]]) - 1
             new = min(max(duals[i] - slope / squares[i], 0.0), cost)
             if new != duals[i]:
-                weights += np.float32((new - duals[i]) * signs[i]) * rows[i]
+                weights[columns[i]] += np.float32((new - duals[i]) * signs[i]) * rows[i]
                 moved = max(moved, abs(new - duals[i]))
                 duals[i] = new
         if moved < 1e-3:

@@ -1,8 +1,8 @@
 """Quality of whole texts by naive Bayes support vectors.
 
-Indicators of word-shape n-grams are scaled by their log-count ratio between
-good and bad texts, and a linear hinge-loss model is fitted on them by dual
-coordinate descent.
+Indicators of n-grams of words and of word shapes are scaled by their log-count
+ratio between good and bad texts, and a linear hinge-loss model is fitted on them
+by dual coordinate descent.
 """
 
 from __future__ import annotations
@@ -14,22 +14,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwise.llm.arrays import bounded_slices
-from draftwise.llm.linear import calibrate, fit_hinge, held_out, labelled_sample, margins, sigmoid
+from draftwise.llm.arrays import bounded_slices, mixed
+from draftwise.llm.decontamination import template
+from draftwise.llm.linear import calibrate, fit_sparse_hinge, held_out, labelled_sample, sigmoid
 from draftwise.llm.text_features import shape_ngrams
 from draftwise.sources.tables import read_table
 
 SAMPLE_ROWS = 4000  # the most labelled texts that a fit takes in
 WIDTH = 1 << 11
-SHARES = (0.0, 1 / 64, 1 / 8)  # an n-gram counts again when it makes up more than so much of a text
+SHARES = (0.0, 1 / 64, 1 / 8)  # an n-gram of shapes counts again when it makes up more than so much of a text
+SHAPES = WIDTH * len(SHARES)  # columns of shapes; those of words follow
+WORD_BITS = 17
 GOOD = 0.7
 SLICE_BYTES = 1 << 20
 
 
-def indicators(texts: pa.Array) -> np.ndarray:
-    """Whether each n-gram is in a text at all, and in larger shares of its words."""
-    counts, words = shape_ngrams(texts, WIDTH)
-    return np.hstack([counts > share * words[:, None] for share in SHARES])
+@dataclass
+class Indicators:
+    """The n-grams that ``count`` texts hold: a text and a column for each."""
+
+    texts: np.ndarray
+    columns: np.ndarray
+    count: int
+
+    def values(self) -> np.ndarray:
+        """Equal within a text, so that its shapes and its words have length 1 each."""
+        part = 2 * self.texts + (self.columns >= SHAPES)
+        return 1 / np.sqrt(np.bincount(part, minlength=2 * self.count)[part])
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, self.values() * weights[self.columns], self.count) + weights[-1]
+
+
+def indicators(texts: pa.Array) -> Indicators:
+    """Which n-grams of one to three word shapes are in a text at all and in larger shares, and which words and pairs of words."""
+    counts, sizes = shape_ngrams(texts, WIDTH)
+    rows, columns = np.nonzero(np.hstack([counts > share * sizes[:, None] for share in SHARES]))
+    read = template(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(read.offsets))
+    pairs = np.flatnonzero(owner[1:] == owner[:-1])
+    grams = np.append(mixed(read.words), mixed(read.words[pairs] * np.uint64(3) + read.words[pairs + 1]))
+    bins = (grams >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    held = np.unique(np.append(owner, owner[pairs]) << WORD_BITS | bins)
+    words = SHAPES + (held & (1 << WORD_BITS) - 1)
+    return Indicators(np.append(rows, held >> WORD_BITS), np.append(columns, words), len(texts))
 
 
 @dataclass
@@ -38,32 +66,45 @@ class QualityModel:
     slope: float
     shift: float
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
+    def score(self, found: Indicators) -> np.ndarray:
         """How likely each text is good, 0 to 1."""
-        return sigmoid(self.slope * margins(_unit(rows), self.weights) + self.shift)
+        return sigmoid(self.slope * found.margins(self.weights) + self.shift)
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True, dtype=np.float32), 1))
+def _ratios(found: Indicators, good: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Log-count ratio of every column between good and bad texts, 1 at most for shapes and for words."""
+    seen = [
+        1 + np.bincount(found.columns[(used & (good == side))[found.texts]], minlength=SHAPES + (1 << WORD_BITS))
+        for side in (True, False)
+    ]
+    parts = []
+    for part in (slice(SHAPES), slice(SHAPES, None)):
+        ratio = np.log(seen[0][part] / seen[0][part].sum()) - np.log(seen[1][part] / seen[1][part].sum())
+        parts.append(ratio / max(np.abs(ratio).max(), 1e-9))
+    return np.concatenate(parts).astype(np.float32)
 
 
-def fit(rows: np.ndarray, good: np.ndarray, odds: float) -> QualityModel:
-    """Fit on indicators and their labels; a fifth of the rows sets the probabilities.
+def fit(found: Indicators, good: np.ndarray, odds: float) -> QualityModel:
+    """Fit on indicators, ordered by text, and labels; a fifth of the texts sets the probabilities.
 
-    ``odds`` are those of good to bad texts where the rows were drawn from, which
-    may differ from those among the rows.
+    ``odds`` are those of good to bad texts where the texts were drawn from, which
+    may differ from those among them.
     """
+    width = SHAPES + (1 << WORD_BITS)
     if good.all() or not good.any():
-        return QualityModel(np.zeros(rows.shape[1] + 1, np.float32), 0.0, 4.0 if good.all() else -4.0)
-    last = np.arange(len(rows)) % 5 == 4
+        return QualityModel(np.zeros(width + 1, np.float32), 0.0, 4.0 if good.all() else -4.0)
+    last = np.arange(found.count) % 5 == 4
     if good[last].all() or not good[last].any() or good[~last].all() or not good[~last].any():
         last[:] = False
-    seen = [1 + rows[~last & (good == side)].sum(0) for side in (True, False)]
-    ratio = np.log(seen[0] / seen[0].sum()) - np.log(seen[1] / seen[1].sum())
-    ratio = np.append(ratio / np.abs(ratio).max(), 1.0).astype(np.float32)
-    weights = fit_hinge(_unit(rows[~last]) * ratio[:-1], np.where(good[~last], 1.0, -1.0), cost=10) * ratio
+    ratio = _ratios(found, good, ~last)
+    edges = np.searchsorted(found.texts, np.arange(1, found.count))
+    values, columns = (np.split(x, edges) for x in (found.values() * ratio[found.columns], found.columns))
+    fitted = np.flatnonzero(~last)
+    signs = np.where(good[fitted], 1.0, -1.0)
+    weights = fit_sparse_hinge([values[i] for i in fitted], [columns[i] for i in fitted], width, signs, cost=10)
+    weights *= np.append(ratio, np.float32(1))
     checked = last if last.any() else ~last
-    slope, shift = calibrate(margins(_unit(rows[checked]), weights), good[checked])
+    slope, shift = calibrate(found.margins(weights)[checked], good[checked])
     return QualityModel(weights, slope, shift + float(np.log(odds * (~good[checked]).sum() / good[checked].sum())))
 
 
@@ -75,15 +116,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> Qualit
     def featured(batches):
         for batch in batches:
             for part in bounded_slices(batch, "text", SLICE_BYTES):
-                rows = np.packbits(indicators(part.column("text")), axis=1)
-                yield pa.record_batch([pa.array([r.tobytes() for r in rows]), part.column("quality")], ["row", "quality"])
+                held = indicators(part.column("text"))
+                order = np.argsort(held.texts, kind="stable")
+                edges = np.searchsorted(held.texts[order], np.arange(1, held.count))
+                rows = np.split(held.columns[order].astype(np.int32), edges)
+                yield pa.record_batch([pa.array([r.tobytes() for r in rows], pa.binary()), part.column("quality")], ["row", "quality"])
 
     found = texts.mapInArrow(featured, "row binary, quality int").toPandas().sort_values(["row", "quality"])
     if found.empty:
         return None
     found = found.sample(frac=1, random_state=5)
-    rows = np.unpackbits(np.stack([np.frombuffer(r, np.uint8) for r in found.row]), axis=1)
-    return fit(rows.view(bool), found.quality.to_numpy() == 1, counts.get(1, 0) / max(1, counts.get(0, 0)))
+    rows = [np.frombuffer(r, np.int32) for r in found.row]
+    held = Indicators(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows), len(rows))
+    return fit(held, found.quality.to_numpy() == 1, counts.get(1, 0) / max(1, counts.get(0, 0)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

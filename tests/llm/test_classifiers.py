@@ -1,5 +1,6 @@
 """Language and quality on held-out documents, and on texts without words."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from draftwise.llm import language_id, quality
@@ -47,3 +48,14 @@ def test_scores_follow_the_share_of_good_texts_in_samples_of_any_size(spark):
         model = quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), most)
         scores = {r.text: r.score for r in quality.score_quality(docs.limit(20), model).join(docs, "doc_id").collect()}
         assert abs(scores["plain words only"] - 0.9) < 0.05 and scores["SIGNS | and | CAPITALS"] < 0.6
+
+
+def test_quality_knows_words(spark):
+    # Invented adverts and reports of the same sentence shapes.
+    draw = np.random.default_rng(2)
+    kinds = [["cheap", "pills", "casino", "bonus", "winner", "credit"], ["river", "method", "theory", "museum", "harvest", "treaty"]]
+    rows = [(i, " ".join(draw.choice([*kinds[i % 2], "the", "with", "many", "over"], 12)) + ".", i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.train(docs.where("doc_id < 300").select("doc_id", "text"), docs.select("doc_id", "quality"))
+    found = quality.score_quality(docs.where("doc_id >= 300"), model).join(docs, "doc_id").collect()
+    assert np.mean([(r.score >= 0.5) == r.quality for r in found]) > 0.95
