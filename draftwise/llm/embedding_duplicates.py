@@ -38,14 +38,13 @@ def centres(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
-def border_width(dimensions: int, least: float) -> float:
-    """How far across a border a link may reach.
+def border_width(least: float) -> float:
+    """How far from a border a vector may lie and still link with one beyond it.
 
-    Linked unit vectors differ by ``sqrt(2 - 2 * least)`` at most. Across one
-    border they differ by a share of that; four standard deviations of the share
-    of a random direction are allowed for, which up to 16 dimensions is all.
+    That is the sine of the widest angle of a link, in any number of dimensions;
+    a little is added for rounding.
     """
-    return min(1.0, 4 / np.sqrt(dimensions)) * np.sqrt(2 - 2 * least)
+    return np.sqrt(1 - least**2) + 1e-9
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -119,7 +118,7 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame
     sample = drawn.select("embedding").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
     middle = centres(_unit(sample), cells) if count else np.zeros((1, dimensions))
     apart = np.linalg.norm(middle[:, None] - middle, axis=2)
-    width = border_width(dimensions, least)
+    width = border_width(least)
 
     def place(batches):
         for batch in batches:

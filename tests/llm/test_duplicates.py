@@ -38,6 +38,16 @@ def test_vectors_match_brute_force(spark, monkeypatch, tile_rows):
     assert [tuple(r) for r in found] == want
 
 
+def test_no_link_is_lost_between_cells_when_vectors_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 60)
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(300, 4)) @ draw.normal(size=(4, 384))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_duplicates.linked_vectors(vectors).collect()}
+    assert [found[i] for i in range(300)] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+
+
 def _shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
