@@ -23,7 +23,8 @@ def labelled_sample(rows: DataFrame, label: str, most: int) -> tuple[DataFrame,
         return rows.limit(0), counts
     shares = F.create_map(*(F.lit(x) for name, count in counts.items() for x in (name, most / len(counts) / count)))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return rows.where(draw < shares[F.col(label)]).orderBy(draw, "doc_id").limit(most), counts
+    place = draw / shares[F.col(label)]  # evenly spread for every label, so that a cut falls on all alike
+    return rows.where(place < 1).orderBy(place, "doc_id").limit(most), counts
 
 
 def fit_hinge(rows: np.ndarray, signs: np.ndarray, cost: float = 1.0, rounds: int = 30) -> np.ndarray:

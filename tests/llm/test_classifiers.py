@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from draftwise.llm import language_id, quality
+from draftwise.llm.linear import labelled_sample
 from draftwise.sources.tables import read_table
 
 ODD = [(1, None), (2, ""), (3, " 12 !? "), (None, "the and of"), (5, "x" * 300_000), (5, "x")]
@@ -59,3 +60,10 @@ def test_quality_knows_words(spark):
     model = quality.train(docs.where("doc_id < 300").select("doc_id", "text"), docs.select("doc_id", "quality"))
     found = quality.score_quality(docs.where("doc_id >= 300"), model).join(docs, "doc_id").collect()
     assert np.mean([(r.score >= 0.5) == r.quality for r in found]) > 0.95
+
+
+def test_samples_keep_rare_labels(spark):
+    for start in range(0, 800_000, 100_000):
+        rows = spark.range(start, start + 49_006).selectExpr("id as doc_id", f"(id - {start}) div 1000 as label")
+        kept = labelled_sample(rows, "label", 300)[0].collect()
+        assert len(kept) <= 300 and sum(r.label == 49 for r in kept) >= 3
