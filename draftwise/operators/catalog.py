@@ -82,6 +82,10 @@ class TraitLookup:
             self._cache[name] = F.map_from_entries(F.from_json(F.lit(entries), f"array<struct<key:int,value:{value_type}>>"))
         return self._cache[name]
 
+    def traits(self) -> list[list[int]]:
+        """The 50 trait flags of every valid champion, in the order of ``ids``."""
+        return [[int(d) for d in self._digits[c]] for c in self.ids]
+
     def known_array(self) -> Column:
         """``array<int>`` of the valid champion ids."""
         if "known" not in self._cache:

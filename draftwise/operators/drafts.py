@@ -39,6 +39,30 @@ class PoolLookup:
         """Pool of slot ``s``: the pool of role ``s mod 5``."""
         return F.element_at(self._by_slot, (slot % 5) + 1)
 
+    def _unions(self) -> Column:
+        """Every set of roles with the champions that can play any of them."""
+        roles = [[r for r in range(len(ROLES)) if mask >> r & 1] for mask in range(1, 1 << len(ROLES))]
+        unions = [{"roles": some, "members": sorted({c for r in some for c in self.by_role[ROLES[r]]})} for some in roles]
+        return F.from_json(F.lit(json.dumps(unions)), "array<struct<roles:array<int>,members:array<int>>>")
+
+    def _spare(self, union: Column, lineup: Column, slots: Column) -> Column:
+        """How many more free champions a set of roles has than slots to fill."""
+        needed = F.size(F.filter(slots, lambda s: F.array_contains(union["roles"], s % 5)))
+        return F.when(needed > 0, F.size(F.array_except(union["members"], lineup)) - needed)
+
+    def can_fill(self, lineup: Column, slots: Column) -> Column:
+        """Whether the open slots can all be filled with different champions.
+
+        By the marriage theorem they can if no set of roles has fewer free
+        champions than slots, so no filling needs to be tried.
+        """
+        return F.forall(self._unions(), lambda u: F.coalesce(self._spare(u, lineup, slots) >= 0, F.lit(True)))
+
+    def needed_later(self, lineup: Column, slots: Column) -> Column:
+        """Champions that the open slots ``slots`` cannot spare: all of a set of roles that has just enough."""
+        tight = F.filter(self._unions(), lambda u: self._spare(u, lineup, slots) == 0)
+        return F.flatten(F.transform(tight, lambda u: u["members"]))
+
 
 def draft_validation(drafts: DataFrame, known: list[int], *more: str) -> DataFrame:
     """Classify every request: ``valid``, ``kind`` (complete, last_pick, search) and ``reason``.

@@ -7,12 +7,14 @@ ten ids, never as 500 doubles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftwise.functions.hashing import hash64, uniform
+from draftwise.functions.hashing import uniform
 from draftwise.functions.materialize import computed_once
 from draftwise.functions.slots import FAIL_COLUMNS, SLOT_COLUMNS, WIN_COLUMNS, lineup_from_match
 from draftwise.operators.catalog import N_FLAGS, TraitLookup
@@ -51,6 +53,15 @@ def training_examples(matches: DataFrame, lookup: TraitLookup) -> tuple[DataFram
     return examples, quarantine
 
 
+def spread_examples(used: DataFrame, lookup: TraitLookup) -> DataFrame:
+    """Mirrored examples ``label, features`` over every core, for a fit.
+
+    Rows are spread as ten ids; their features are built where they are used.
+    """
+    lineups = mirrored_lineups(used).select("label", "lineup").repartition(used.sparkSession.sparkContext.defaultParallelism)
+    return lineups.select("label", lookup.features(F.col("lineup")).alias("features"))
+
+
 def split_part(game_id, weights: tuple[float, float] = (0.8, 0.2), seed: int = 1234):
     """``'train'`` or ``'test'`` from a hash of the game id and seed only."""
     train_share = weights[0] / (weights[0] + weights[1])
@@ -65,14 +76,23 @@ def train_test_split(examples: DataFrame, weights: tuple[float, float] = (0.8, 0
 def capped_sample(rows: DataFrame, n: int = 30000, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` rows, chosen by a seeded hash of each row.
 
-    Rows are ordered by a hash of their content (content breaks hash ties, and
-    identical rows are interchangeable) and get a distributed global rank; the
-    first ``n`` ranks are kept, so no task ever holds the whole sample.
+    The sample holds the rows of least hash (content breaks hash ties, and
+    identical rows are interchangeable). The row count tells under which hash
+    slightly more than ``n`` rows lie, and only those are sorted and ranked.
+    Should too few lie there, the bound is raised; it never changes which rows
+    are chosen. Ranks are distributed, so no task holds the whole sample.
     """
-    cols = rows.columns
-    keyed = rows.withColumn("_k", hash64(seed, "sample", *[F.col(c) for c in cols]))
-    ranked = global_rank(keyed, ["_k", *cols], "_rank")
-    return ranked.filter(F.col("_rank") <= n).drop("_k", "_rank")
+    total = rows.count()
+    if total <= n:
+        return rows
+    cols, wanted = rows.columns, n + 6 * math.sqrt(n) + 10
+    keyed = rows.withColumn("_k", uniform(seed, "sample", *[F.col(c) for c in cols]))
+    while True:
+        near = keyed.filter(F.col("_k") < wanted / total) if wanted < total else keyed
+        sample = global_rank(near, ["_k", *cols], "_rank").filter(F.col("_rank") <= n).drop("_k", "_rank")
+        if wanted >= total or sample.count() == n:
+            return sample
+        wanted *= 2
 
 
 def trait_flag_sides(used: DataFrame, lookup: TraitLookup) -> DataFrame:

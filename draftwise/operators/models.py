@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,21 @@ def with_vector(examples: DataFrame, col: str = "features") -> DataFrame:
     return examples.withColumn(col, array_to_vector(F.col(col)))
 
 
+def with_sparse_vector(examples: DataFrame) -> DataFrame:
+    """``label`` and ``features`` as vectors that hold only what is not 0, where that is smaller."""
+    dense = examples.select("label", array_to_vector("features").alias("_dense"))
+    return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense).drop("_dense")
+
+
 def fit_team_model(
     train: DataFrame, layers: tuple[int, ...] = TEAM_LAYERS, seed: int = TEAM_SEED, max_iter: int = 100
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit the feed-forward win network (L-BFGS, sigmoid hidden layers, softmax output)."""
+    """Fit the feed-forward win network (L-BFGS, sigmoid hidden layers, softmax output).
+
+    The optimiser keeps its own blocks of the examples between passes.
+    """
     mlp = MultilayerPerceptronClassifier(layers=list(layers), seed=seed, maxIter=max_iter)
-    return mlp.fit(with_vector(train.select("label", "features")))
+    return mlp.fit(with_sparse_vector(train))
 
 
 def positive_probability(model, examples: DataFrame, probability_col: str = "probability") -> DataFrame:
@@ -55,13 +65,11 @@ def fit_logistic(train: DataFrame) -> tuple[LogisticRegressionModel, LogisticReg
     """Fit logistic regression twice: 10 iterations at regularisation 0.01, then
     with overrides 30 iterations, regularisation 0.1, threshold 0.55 and the
     probability column renamed ``my_probability``."""
-    data = with_vector(train.select("label", "features")).cache()
+    data = with_sparse_vector(train)
     lr = LogisticRegression(maxIter=10, regParam=0.01)
     first = lr.fit(data)
     overrides = {lr.maxIter: 30, lr.regParam: 0.1, lr.threshold: 0.55, lr.probabilityCol: "my_probability"}
-    second = lr.fit(data, overrides)
-    data.unpersist()
-    return first, second
+    return first, lr.fit(data, overrides)
 
 
 def save_model(model, path: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from draftwise.functions.hashing import hash64, index_below, uniform
 from draftwise.operators.drafts import PoolLookup, fill_slot
-from draftwise.operators.models import Scorer
+from draftwise.operators.models import Scorer, spread_over_cores
 
 MATURE, TO_BE_MATURE, IMMATURE = "mature", "toBeMature", "immature"
 ID_STRIDE = 1 << 24  # individual ids of generation g start at (g + 1) * ID_STRIDE
@@ -61,44 +61,37 @@ def seed_population(drafts: DataFrame, pools: PoolLookup, size: int = 100, seed:
 
     ``drafts`` has ``request_id, lineup, open_slots``. Open slots are filled in
     slot order, each by a uniform draw from its pool minus the champions
-    already in the lineup. Where those draws run a pool dry, the small pools are
-    filled together by one of all their valid fillings instead. Returns
-    ``(population, unfillable)``; a draft without any valid filling is reported
-    in ``unfillable`` and gives no rows. Drafts are spread by request over every core before each is
-    copied ``size`` times, so the population starts partitioned by request.
+    already in the lineup. Where those draws run a pool dry, they are repeated
+    without the champions that later slots cannot spare. Returns
+    ``(population, unfillable)``; drafts whose pools cannot fill them are
+    reported in ``unfillable`` before any draw. Drafts are spread by request
+    over the cluster before each is copied ``size`` times, so the population
+    starts partitioned by request.
     """
-    parallelism = drafts.sparkSession.sparkContext.defaultParallelism
-    rows = drafts.repartition(parallelism, "request_id").select(
+    fillable = pools.can_fill(F.col("lineup"), F.col("open_slots"))
+    rows = spread_over_cores(drafts.filter(fillable), "request_id").select(
         "request_id", "lineup", "open_slots",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(size - 1).cast("bigint"))).alias("individual_id"),
     )
 
+    def draw(acc: Column, s: Column, avail: Column) -> Column:
+        keys = [F.col("request_id"), F.col("individual_id"), s]
+        return fill_slot(acc, s, F.try_element_at(avail, index_below(F.size(avail), seed, "seed", *keys) + 1))
+
     def fill(acc: Column, s: Column) -> Column:
-        avail = F.array_except(pools.slot_pool(s), acc)
-        pick = F.try_element_at(avail, index_below(F.size(avail), seed, "seed", F.col("request_id"), F.col("individual_id"), s) + 1)
-        return fill_slot(acc, s, pick)
-
-    # A pool with more champions than other slots never runs dry.
-    small = lambda s: F.size(pools.slot_pool(s)) < 10
-    options = F.aggregate(
-        F.filter("open_slots", small),
-        F.array("lineup"),
-        lambda acc, s: F.flatten(
-            F.transform(acc, lambda l: F.transform(F.array_except(pools.slot_pool(s), l), lambda c: fill_slot(l, s, c)))
-        ),
-    )
+        return draw(acc, s, F.array_except(pools.slot_pool(s), acc))
+
+    def fill_with_care(acc: Column, s: Column) -> Column:
+        needed = pools.needed_later(acc, F.filter("open_slots", lambda later: later > s))
+        return draw(acc, s, F.array_except(F.array_except(pools.slot_pool(s), acc), needed))
+
     rows = rows.withColumn("_drawn", F.aggregate("open_slots", F.col("lineup"), fill))
     dry = F.exists("_drawn", lambda x: x.isNull())
-    rows = rows.withColumn("_options", F.when(dry, options))
-    again = index_below(F.size("_options"), seed, "seed-small", F.col("request_id"), F.col("individual_id")) + 1
-    start = F.try_element_at("_options", again)
-    refilled = F.aggregate(F.filter("open_slots", lambda s: ~small(s)), start, fill)
-    filled = rows.withColumn("lineup", F.when(dry, refilled).otherwise(F.col("_drawn"))).drop("_drawn", "_options")
-    failed = filled.filter(F.col("lineup").isNull()).select("request_id").distinct()
-    population = filled.join(failed, "request_id", "left_anti").select(
-        "request_id", "individual_id", F.lit(MATURE).alias("cohort"), "lineup", "open_slots"
+    again = F.aggregate("open_slots", F.col("lineup"), fill_with_care)
+    population = rows.select(
+        "request_id", "individual_id", F.lit(MATURE).alias("cohort"), F.when(dry, again).otherwise(F.col("_drawn")).alias("lineup"), "open_slots"
     )
-    return population, failed
+    return population, drafts.filter(~fillable).select("request_id")
 
 
 def score_population(population: DataFrame, scorer: Scorer) -> DataFrame:
@@ -272,7 +265,7 @@ def generation_step(population: DataFrame, generation: int, pools: PoolLookup, s
     and aggregate below reuses this partitioning.
     """
     cols = population.columns
-    population = population.repartition(population.sparkSession.sparkContext.defaultParallelism, "request_id")
+    population = spread_over_cores(population, "request_id")
     split = breeding_split(population, config.share, generation in config.all_breed_generations)
     breeders = split.filter("breeds").drop("breeds")
     copied = split.filter(~F.col("breeds")).drop("breeds")

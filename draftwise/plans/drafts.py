@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftwise.operators import drafts as dr
 from draftwise.operators import stats
+from draftwise.operators.assignment import optimal_lineups as best_lineups
 from draftwise.operators.catalog import known_ids
 from draftwise.operators.ingest import player_points
 from draftwise.plans._sql import PICKS_CTE, VALID_CHAMPIONS_CTE
 from draftwise.plans.catalog import trait_lookup
-from draftwise.plans.models import team_scorer
+from draftwise.plans.models import load_logistic, team_scorer
 from draftwise.sources.tables import read_table
 
 
@@ -130,3 +131,10 @@ def candidate_ranking(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
         read_table(spark, data_dir, "drafts"), lookup, pool_lookup(spark, data_dir, lookup),
         team_scorer(spark, data_dir, lookup=lookup, vectorized=True, spread=False), k,
     )
+
+
+def optimal_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best completion of every open draft under the logistic scorer, however many slots are open."""
+    lookup = trait_lookup(spark, data_dir)
+    drafts = dr.search_drafts(read_table(spark, data_dir, "drafts"), lookup)
+    return best_lineups(drafts, pool_lookup(spark, data_dir, lookup), lookup, load_logistic(spark, data_dir)[1])

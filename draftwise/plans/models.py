@@ -37,19 +37,18 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.train_test_split(training_examples(spark, data_dir), (0.8, 0.2), SPLIT_SEED)
 
 
-def _training_rows(examples: DataFrame) -> DataFrame:
-    """Train rows spread over every core: the optimiser sums gradients per partition."""
-    train = examples.filter(F.col("part") == "train").select("label", "features")
-    return train.repartition(examples.sparkSession.sparkContext.defaultParallelism)
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Examples of the train games, spread over every core: the optimiser sums gradients per partition."""
+    lookup = trait_lookup(spark, data_dir)
+    used, _ = feat.usable_matches(read_table(spark, data_dir, "matches"), lookup)
+    return feat.spread_examples(used.where(feat.split_part(F.col("game_id"), seed=SPLIT_SEED) == "train"), lookup)
 
 
 def fit_and_publish_team_model(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Fit the network on the train part, save it and the split to a new version folder."""
     root = root or _store(spark, data_dir, TEAM_MODEL)
     examples = split_examples(spark, data_dir)
-    train = _training_rows(examples).cache()
-    model = mdl.fit_team_model(train)
-    train.unpersist()
+    model = mdl.fit_team_model(_training_rows(spark, data_dir))
     path = mdl.new_version_path(root, TEAM_MODEL)
     mdl.save_model(model, f"{path}/model")
     examples.select("game_id", "part").distinct().write.mode("errorifexists").parquet(f"{path}/split")
@@ -108,9 +107,7 @@ def run_train_team_model(spark: SparkSession, data_dir: str, model_path: str) ->
     """Fit the network and save it to ``model_path`` (fails if it exists), with
     the split's game ids in ``model_path/split``; returns the test predictions."""
     examples = split_examples(spark, data_dir)
-    train = _training_rows(examples).cache()
-    model = mdl.fit_team_model(train)
-    train.unpersist()
+    model = mdl.fit_team_model(_training_rows(spark, data_dir))
     mdl.save_model(model, f"{model_path}/model")
     examples.select("game_id", "part").distinct().write.mode("errorifexists").parquet(f"{model_path}/split")
     test = examples.filter(F.col("part") == "test")
@@ -158,19 +155,12 @@ def score_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic scorer twice (defaults, then overrides) and score held-out games.
+    """Fit (or reuse) the logistic scorer, once by defaults and once with overrides, and score held-out games.
 
     Both fitted models are saved with their parameters under the shared root.
     """
-    examples = split_examples(spark, data_dir)
-    train = _training_rows(examples)
-    first, second = mdl.fit_logistic(train)
-    root = _store(spark, data_dir, "logistic")
-    path = mdl.new_version_path(root, "logistic")
-    mdl.save_model(first, f"{path}/first")
-    mdl.save_model(second, f"{path}/second")
-    mdl.publish(spark, root, "logistic", path)
-    test = examples.filter(F.col("part") == "test").select("game_id", "label", "features")
+    _, second = load_logistic(spark, data_dir)
+    test = split_examples(spark, data_dir).filter(F.col("part") == "test").select("game_id", "label", "features")
     scored = mdl.positive_probability(second, test, probability_col="my_probability")
     return scored.select(
         "game_id",
@@ -181,7 +171,12 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_logistic(spark: SparkSession, data_dir: str) -> tuple[LogisticRegressionModel, LogisticRegressionModel]:
-    path = mdl.published(spark, _store(spark, data_dir, "logistic"), "logistic")
+    """Both published fits of the folder, fitting them first if there are none."""
+    root = _store(spark, data_dir, "logistic")
+    path = mdl.published(spark, root, "logistic")
     if path is None:
-        raise FileNotFoundError("no logistic model has been fitted for this folder")
+        path = mdl.new_version_path(root, "logistic")
+        for name, model in zip(("first", "second"), mdl.fit_logistic(_training_rows(spark, data_dir))):
+            mdl.save_model(model, f"{path}/{name}")
+        mdl.publish(spark, root, "logistic", path)
     return LogisticRegressionModel.load(f"{path}/first"), LogisticRegressionModel.load(f"{path}/second")
