@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,39 @@ def participant_result(stats: DataFrame) -> DataFrame:
     )
 
 
-def roster_win_rates(participants: DataFrame, stats: DataFrame) -> DataFrame:
-    """Per champion games and wins, each participant counted once."""
+def counted_participants(participants: DataFrame, stats: DataFrame) -> DataFrame:
+    """``matchid, champion_id, win`` of every participant with a champion and one outcome."""
     played = participants.filter(
         F.col("championid").isNotNull() & (F.col("championid") == F.floor("championid"))
-    ).select("id", F.col("championid").cast("int").alias("champion_id"))
+    ).select("id", "matchid", F.col("championid").cast("int").alias("champion_id"))
+    return played.join(participant_result(stats), "id", "inner").drop("id")
+
+
+def champion_cores(participants: DataFrame, stats: DataFrame, min_games: int = 10) -> DataFrame:
+    """Sets of three to five champions that stood together on at least ``min_games`` sides.
+
+    Only sides of exactly five participants with different champions count.
+    Each gives its sixteen sets at once, so all sizes are counted in one
+    aggregation, and frequent sets are combined before the shuffle.
+    """
+    sides = counted_participants(participants, stats).groupBy("matchid", "win").agg(
+        F.count(F.lit(1)).alias("size"), F.sort_array(F.collect_set("champion_id")).alias("side")
+    )
+    sides = sides.where((F.col("size") == 5) & (F.size("side") == 5))
+    sets = [F.array(*[F.col("side")[i] for i in some]) for size in (3, 4, 5) for some in combinations(range(5), size)]
+    return (
+        sides.select("win", F.explode(F.array(*sets)).alias("champions"))
+        .groupBy("champions")
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("win") == 1).alias("wins"))
+        .where(F.col("games") >= min_games)
+        .select("champions", F.size("champions").alias("size"), "games", "wins", (F.col("wins") / F.col("games")).alias("rate_win"))
+    )
+
+
+def roster_win_rates(participants: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per champion games and wins, each participant counted once."""
     return (
-        played.join(participant_result(stats), "id", "inner")
+        counted_participants(participants, stats)
         .groupBy("champion_id")
         .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("win") == 1).alias("wins"))
         .withColumn("rate_win", F.col("wins") / F.col("games"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftwise.operators import archive, rosters
+from draftwise.operators import archive, rosters, strength
 from draftwise.sources.tables import read_table
 
 
@@ -85,3 +85,31 @@ FROM participants p JOIN r ON p.id = r.id
 WHERE p.championid IS NOT NULL AND NOT isnan(p.championid) AND p.championid = floor(p.championid)
 GROUP BY 1
 """
+
+
+def champion_cores(spark: SparkSession, data_dir: str, min_games: int = 10) -> DataFrame:
+    """Groups of three to five champions that often play on one side, with their win rate."""
+    return rosters.champion_cores(read_table(spark, data_dir, "participants"), read_table(spark, data_dir, "participant_stats"), min_games)
+
+
+CHAMPION_CORES_SQL = """
+WITH r AS (
+  SELECT id, min(win) AS win FROM participant_stats WHERE win IS NOT NULL GROUP BY id HAVING min(win) = max(win)
+), sides AS (
+  SELECT matchid, win, list_sort(list(DISTINCT CAST(championid AS INT))) AS side
+  FROM participants p JOIN r ON p.id = r.id
+  WHERE championid IS NOT NULL AND NOT isnan(championid) AND championid = floor(championid)
+  GROUP BY matchid, win HAVING count(*) = 5 AND count(DISTINCT championid) = 5
+), masks AS (SELECT range AS mask FROM range(32) WHERE bit_count(CAST(range AS INT)) >= 3),
+sets AS (
+  SELECT win, list_filter(side, lambda c, i: (mask >> (i - 1)) & 1 = 1) AS champions FROM sides, masks
+)
+SELECT champions, CAST(len(champions) AS INT) AS size, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE win = 1) AS BIGINT) AS wins, count(*) FILTER (WHERE win = 1) / count(*) AS rate_win
+FROM sets GROUP BY champions HAVING count(*) >= 10
+"""
+
+
+def champion_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's own strength, adjusted for the team-mates and opponents it played with."""
+    return strength.adjusted_strength(clean_match_archive(spark, data_dir), read_table(spark, data_dir, "champions"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.classification import LogisticRegressionModel, MultilayerPerceptronClassificationModel
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,10 @@ from draftwise.operators import features as feat
 from draftwise.operators import ingest as ing
 from draftwise.operators import models as mdl
 from draftwise.operators.catalog import TraitLookup
+from draftwise.functions.hashing import uniform
+from draftwise.functions.slots import SLOT_COLUMNS
 from draftwise.operators.drafts import complete_drafts
+from draftwise.operators.ordering import global_rank
 from draftwise.plans.catalog import trait_lookup, training_examples
 from draftwise.session import derived_path
 from draftwise.sources.tables import read_table, table_state
@@ -126,6 +130,23 @@ def evaluate_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fresh_games(spark: SparkSession, data_dir: str, lookup: TraitLookup) -> DataFrame:
+    """Fetched games that are not in the match archive, with their ``patch`` and time of ``game_creation``."""
+    kept = ing.latest_valid(ing.parse_matches(read_table(spark, data_dir, "match_payloads")))
+    games = ing.pivot_matches(kept.withColumn("patch", ing.patch(F.col("game_version"))), "patch", "game_creation")
+    fresh = games.join(read_table(spark, data_dir, "matches").select("game_id"), "game_id", "left_anti")
+    return feat.usable_matches(fresh, lookup)[0]
+
+
+def _fit_of(p) -> list:
+    """Accuracy and log loss of the probabilities ``p`` of label 1."""
+    right = F.when(F.col("label") == 1.0, p).otherwise(1 - p)
+    return [
+        F.avg(((p > 0.5) == (F.col("label") == 1.0)).cast("double")).alias("accuracy"),
+        F.avg(-F.log(F.greatest(right, F.lit(1e-15)))).alias("log_loss"),
+    ]
+
+
 def backtest_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of the saved network on newly fetched games, per patch.
 
@@ -133,17 +154,9 @@ def backtest_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained on none of them. Each gives two examples, one from either side.
     """
     lookup = trait_lookup(spark, data_dir)
-    kept = ing.latest_valid(ing.parse_matches(read_table(spark, data_dir, "match_payloads")))
-    games = ing.pivot_matches(kept.withColumn("patch", ing.patch(F.col("game_version"))), "patch")
-    fresh = games.join(read_table(spark, data_dir, "matches").select("game_id"), "game_id", "left_anti")
-    examples = feat.mirrored_lineups(feat.usable_matches(fresh, lookup)[0], "patch")
+    examples = feat.mirrored_lineups(fresh_games(spark, data_dir, lookup), "patch")
     scored = team_scorer(spark, data_dir, lookup=lookup, vectorized=True)(examples)
-    right = F.when(F.col("label") == 1.0, F.col("win_probability")).otherwise(1 - F.col("win_probability"))
-    return scored.groupBy("patch").agg(
-        (F.count(F.lit(1)) / 2).cast("bigint").alias("n_games"),
-        F.avg(((F.col("win_probability") > 0.5) == (F.col("label") == 1.0)).cast("double")).alias("accuracy"),
-        F.avg(-F.log(F.greatest(right, F.lit(1e-15)))).alias("log_loss"),
-    )
+    return scored.groupBy("patch").agg((F.count(F.lit(1)) / 2).cast("bigint").alias("n_games"), *_fit_of(F.col("win_probability")))
 
 
 def score_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +193,96 @@ def load_logistic(spark: SparkSession, data_dir: str) -> tuple[LogisticRegressio
             mdl.save_model(model, f"{path}/{name}")
         mdl.publish(spark, root, "logistic", path)
     return LogisticRegressionModel.load(f"{path}/first"), LogisticRegressionModel.load(f"{path}/second")
+
+
+# ---------------------------------------------------------------- calibration
+
+
+def _calibration_half(spark: SparkSession, data_dir: str, first: bool) -> DataFrame:
+    """One half of the held-out games' predictions; both examples of a game are in the same half."""
+    draw = uniform(SPLIT_SEED, "calibration", F.col("game_id"))
+    return _test_predictions(spark, data_dir).where(draw < 0.5 if first else draw >= 0.5)
+
+
+def load_calibration(spark: SparkSession, data_dir: str) -> IsotonicRegressionModel | None:
+    """The correction of the network's probabilities, fitted first if there is none; null without held-out games.
+
+    It never decreases and has the least squared error on half of the held-out games.
+    """
+    root = _store(spark, data_dir, "calibration")
+    path = mdl.published(spark, root, "calibration")
+    if path is None:
+        rows = _calibration_half(spark, data_dir, True).select("label", "probability")
+        if rows.isEmpty():
+            return None
+        path = mdl.new_version_path(root, "calibration")
+        mdl.save_model(IsotonicRegression(featuresCol="probability", labelCol="label").fit(rows), path)
+        mdl.publish(spark, root, "calibration", path)
+    return IsotonicRegressionModel.load(path)
+
+
+def with_correction(scored: DataFrame, correction: IsotonicRegressionModel | None, column: str = "win_probability") -> DataFrame:
+    """Add ``corrected``: the win probability after the correction."""
+    if correction is None:
+        return scored.withColumn("corrected", F.col(column))
+    model = correction.copy()
+    return model.setFeaturesCol(column).setPredictionCol("corrected").transform(scored)
+
+
+def calibrate_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win probabilities against results in ten bins, before and after the correction.
+
+    The correction is saved, so that ``with_correction`` can apply it to any scored lineups.
+    """
+    correction = load_calibration(spark, data_dir)
+    scored = with_correction(_calibration_half(spark, data_dir, False), correction, "probability")
+    both = F.array(*[F.struct(F.lit(done).alias("corrected"), F.col(c).alias("p")) for done, c in ((False, "probability"), (True, "corrected"))])
+    rows = scored.select("label", F.inline(both))
+    return rows.groupBy("corrected", F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_examples"),
+        F.avg("p").alias("mean_probability"),
+        F.avg("label").alias("win_share"),
+        F.avg((F.col("p") - F.col("label")) ** 2).alias("squared_error"),
+    )
+
+
+# ---------------------------------------------------------------- renewal
+
+
+def refresh_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the network with newly fetched games and promote it if it predicts the newest ones better.
+
+    The newest fifth of the fetched games is held back from both models. The
+    new network is saved beside the current one, and the better one is recorded
+    as ``promoted_team_model``.
+    """
+    lookup = trait_lookup(spark, data_dir)
+    newest_first = [F.col("game_creation").desc_nulls_last(), F.col("game_id").desc()]
+    games = global_rank(fresh_games(spark, data_dir, lookup), newest_first, "_rank")
+    total = games.count()
+    n_test = -(-total // 5)
+    held_back, added = games.where(F.col("_rank") <= n_test), games.where(F.col("_rank") > n_test)
+
+    current, current_path = load_team_model(spark, data_dir)
+    key = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    root = derived_path(spark, "refreshed", key, table_state(spark, data_dir, "champions", "matches", "match_payloads"))
+    path = mdl.published(spark, root, "candidate")
+    if path is None and total:
+        columns = ["game_id", *SLOT_COLUMNS]
+        archive, _ = feat.usable_matches(read_table(spark, data_dir, "matches"), lookup)
+        archive = archive.where(feat.split_part(F.col("game_id"), seed=SPLIT_SEED) == "train")
+        model = mdl.fit_team_model(feat.spread_examples(archive.select(columns).union(added.select(columns)), lookup))
+        path = mdl.new_version_path(root, "candidate")
+        mdl.save_model(model, path)
+        mdl.publish(spark, root, "candidate", path)
+    found = []
+    if total:
+        candidate = MultilayerPerceptronClassificationModel.load(path)
+        examples = feat.mirrored_lineups(held_back)
+        for name, model, place, n_new in (("current", current, current_path, 0), ("candidate", candidate, path, total - n_test)):
+            scored = mdl.vectorized_lineup_scorer(model, lookup)(examples)
+            found.append((name, place, n_new, n_test, *scored.agg(*_fit_of(F.col("win_probability"))).first()))
+        best = min(found, key=lambda row: row[-1])  # the first of equals is the current one
+        mdl.publish(spark, root, "promoted_team_model", best[1])
+        found = [(name, n_new, n, accuracy, loss, name == best[0]) for name, _, n_new, n, accuracy, loss in found]
+    return spark.createDataFrame(found, "model string, n_new bigint, n_test bigint, accuracy double, log_loss double, promoted boolean")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,6 +204,29 @@ def search_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return solutions.select("request_id", "rank", "lineup", "fitness")
 
 
+def progress_so_far(ctx: SearchContext, root: str | None = None) -> DataFrame:
+    """Each draft's fitness after every generation that is stored, also while the search still runs.
+
+    Generation 0 is the population before the first one.
+    """
+    spark, done = ctx.spark, _progress(ctx.spark, root or _store(ctx))
+    stored = [(g + 1, done[_generation_name(g)]) for g in range(-1, ctx.config.generations) if _generation_name(g) in done]
+    populations = [spark.read.parquet(path).select("request_id", "cohort", "fitness", F.lit(g).alias("generation")) for g, path in stored]
+    if not populations:
+        return spark.createDataFrame([], "request_id bigint, generation int, n_mature bigint, mean_fitness double, best_fitness double")
+    mature = F.col("cohort") == gs.MATURE
+    return reduce(DataFrame.union, populations).groupBy("request_id", "generation").agg(
+        F.count_if(mature).alias("n_mature"), F.avg(F.when(mature, F.col("fitness"))).alias("mean_fitness"), F.max("fitness").alias("best_fitness")
+    )
+
+
+def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each draft's mean and best fitness before the search and after each of its generations."""
+    ctx = SearchContext(spark, data_dir)
+    run_search(ctx)
+    return progress_so_far(ctx)
+
+
 def lineup_slot_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per open slot and champion among each draft's search solutions."""
     ctx = SearchContext(spark, data_dir)
