@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwise.operators import archive, rosters, strength
-from draftwise.sources.tables import read_table
+from draftwise.sources.buckets import read_bucketed
+from draftwise.sources.tables import read_table, table_path
 
 
 def clean_match_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,14 @@ HAVING bool_and(sound)
 """
 
 
+def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Participants and their outcomes, which join in place where both were written in buckets."""
+    return tuple(read_bucketed(spark, table_path(data_dir, name)) for name in ("participants", "participant_stats"))
+
+
 def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's champions per side and outcome, ranked by game."""
-    return rosters.team_rosters(read_table(spark, data_dir, "participants"), read_table(spark, data_dir, "participant_stats"))
+    return rosters.team_rosters(*_facts(spark, data_dir))
 
 
 TEAM_ROSTERS_SQL = """
@@ -69,9 +75,7 @@ SELECT matchid, win, champions, size, CAST(row_number() OVER (ORDER BY matchid,
 
 def roster_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per champion win rate from participant and outcome facts."""
-    return rosters.roster_win_rates(
-        read_table(spark, data_dir, "participants"), read_table(spark, data_dir, "participant_stats")
-    )
+    return rosters.roster_win_rates(*_facts(spark, data_dir))
 
 
 ROSTER_WIN_RATES_SQL = """
@@ -89,7 +93,7 @@ GROUP BY 1
 
 def champion_cores(spark: SparkSession, data_dir: str, min_games: int = 10) -> DataFrame:
     """Groups of three to five champions that often play on one side, with their win rate."""
-    return rosters.champion_cores(read_table(spark, data_dir, "participants"), read_table(spark, data_dir, "participant_stats"), min_games)
+    return rosters.champion_cores(*_facts(spark, data_dir), min_games)
 
 
 CHAMPION_CORES_SQL = """

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from draftwise.functions.conform import conform
+from draftwise.functions.materialize import computed_once
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read header CSV files.
@@ -40,6 +44,52 @@ def read_id_column(spark: SparkSession, path: str, index: int, as_long: bool = F
     return df.selectExpr(f"try_cast(`{name}` AS {target}) AS `{name}`")
 
 
+# A field after its comma: quoted, with quotes doubled or escaped inside, or plain.
+_FIELD = r'(?s),(?:"(?:[^"\\]++|""|\\.)*+"|[^,"][^,]*+|)(?=,|\z)'
+
+
+def read_typed_csv(spark: SparkSession, paths: list[str], columns: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Read header CSV files as typed rows, and set damaged lines aside.
+
+    ``columns`` gives ``{target: (name in the header, type)}``. Each file has a
+    header of its own, whose names may come in any order and letter case. A line
+    is sound if it has as many fields as the header, or one empty field more,
+    and each wanted field is empty (null) or reads fully as its type. Returns
+    the sound rows, with the file they are from in ``source_file``, and the
+    damaged lines: ``source_file, line, reason``. Fields hold no line ends.
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+    text = F.concat(F.lit(","), F.regexp_replace("line", "^\ufeff", ""))
+    raw = F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0))
+    unquoted = lambda f: F.regexp_replace(F.regexp_extract(f, '(?s)"(.*)"', 1), r'""|\\"', '"')
+    value = lambda f: F.when(f.startswith(',"'), unquoted(f)).otherwise(F.substring(f, 2, 2**31 - 1))
+    fields = F.when(F.concat_ws("", raw) == text, F.transform(raw, value))
+    lines = computed_once(lines.where("line != ''"), fields.alias("_fields"))
+
+    names = F.transform("_fields", lambda f: F.lower(F.trim(f)))
+    wanted = F.array(*[F.lit(source.lower()) for source, _ in columns.values()])
+    is_header = F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False))
+    headers = lines.where(is_header).groupBy("source_file").agg(F.min(names).alias("_names"))
+    rows = lines.where(~is_header).join(headers, "source_file", "left")
+
+    width, found = F.size("_names"), F.size("_fields")
+    one_more = (found == width + 1) & (F.element_at("_fields", -1) == "")
+    field = lambda source: F.nullif(F.get("_fields", F.array_position("_names", source.lower()).cast("int") - 1), F.lit(""))
+    bad_values = [
+        F.when(field(source).isNotNull() & field(source).try_cast(kind).isNull(), F.lit(f"bad_value:{name}"))
+        for name, (source, kind) in columns.items()
+    ]
+    reason = (
+        F.when(F.col("_names").isNull(), F.lit("no_header"))
+        .when(F.col("_fields").isNull(), F.lit("bad_quotes"))
+        .when((found != width) & ~one_more, F.concat(found, F.lit("_fields_instead_of_"), width))
+        .otherwise(F.coalesce(*bad_values))
+    )
+    rows = rows.withColumn("reason", reason)
+    sound = rows.where("reason IS NULL").select("source_file", *[field(source).alias(source) for source, _ in columns.values()])
+    return conform(sound, {**columns, "source_file": ("source_file", "string")}), rows.where("reason IS NOT NULL").select("source_file", "line", "reason")
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: list[str] | None = None) -> None:
     """Write header CSV with standard quoting, keeping outer spaces of values.
     Fails when ``path`` already exists.

@@ -9,6 +9,7 @@ behind and readers keep the last complete version.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,10 @@ def write_snapshot(df: DataFrame, root: str, kind: str, run_date: dt.date | str)
     """Write ``df`` as the ``run_date`` snapshot of ``root/kind``; returns its folder.
 
     Each write goes to a new attempt folder ``run_date=<date>/attempt=<id>`` and
-    is then recorded in ``_manifest``; readers see only the newest recorded
-    attempt of each date, so a rerun of a date replaces it without deleting
-    anything and a failed write is never visible.
+    is then recorded in ``_manifest``. The catalog table ``snapshot_table(root, kind)``
+    has a partition per date, which moves to the newest attempt. So a rerun of
+    a date replaces it for every reader without deleting anything, and a failed
+    write is never visible.
     """
     if isinstance(run_date, str):
         run_date = dt.date.fromisoformat(run_date)
@@ -38,19 +40,47 @@ def write_snapshot(df: DataFrame, root: str, kind: str, run_date: dt.date | str)
     df.sparkSession.createDataFrame([(run_date.isoformat(), path)], "run_date string, path string").write.mode(
         "append"
     ).parquet(f"{base}/_manifest")
+    open_snapshots(df.sparkSession, root, kind, run_date.isoformat())
     return path
 
 
+def snapshot_table(root: str, kind: str) -> str:
+    """Name of the catalog table over the snapshots of ``root/kind``."""
+    return f"{kind}_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:8]}".lower()
+
+
+def open_snapshots(spark: SparkSession, root: str, kind: str, run_date: str | None = None) -> DataFrame:
+    """The catalog table over the newest attempt of each date, with a ``run_date`` column.
+
+    A catalog that does not know the table yet learns all its dates; otherwise
+    only ``run_date``, or every date without one, is brought up to date.
+    """
+    base, name = f"{root.rstrip('/')}/{kind}", snapshot_table(root, kind)
+    latest = _newest_attempts(spark, base)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(max(latest.values())).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}, run_date date) USING parquet PARTITIONED BY (run_date) LOCATION '{base}'")
+        run_date = None
+    for date in [run_date] if run_date else latest:
+        part = f"PARTITION (run_date = date'{date}')"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{latest[date]}'")
+        spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{latest[date]}'")
+    return spark.table(name)
+
+
+def _newest_attempts(spark: SparkSession, base: str) -> dict[str, str]:
+    """The folder of the newest recorded attempt of each run date."""
+    manifest = spark.read.parquet(f"{base}/_manifest")
+    return {r["run_date"]: r["path"] for r in manifest.groupBy("run_date").agg(F.max("path").alias("path")).collect()}
+
+
 def read_snapshot(spark: SparkSession, root: str, kind: str, run_date: dt.date | str | None = None) -> DataFrame:
     """The newest attempt of each run date (or of one date), with a ``run_date`` column."""
     base = f"{root.rstrip('/')}/{kind}"
-    manifest = spark.read.parquet(f"{base}/_manifest")
-    if run_date is not None:
-        manifest = manifest.filter(F.col("run_date") == str(run_date))
-    latest = manifest.groupBy("run_date").agg(F.max("path").alias("path")).collect()
     parts = [
-        spark.read.parquet(r["path"]).withColumn("run_date", F.lit(r["run_date"]).cast("date"))
-        for r in sorted(latest, key=lambda r: r["run_date"])
+        spark.read.parquet(path).withColumn("run_date", F.lit(date).cast("date"))
+        for date, path in sorted(_newest_attempts(spark, base).items())
+        if run_date is None or date == str(run_date)
     ]
     if not parts:
         raise FileNotFoundError(f"no snapshot of {base}")
