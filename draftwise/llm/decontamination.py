@@ -197,8 +197,11 @@ class BenchmarkIndex:
             words = own.words[offsets[item] : offsets[item + 1]]
             self.short.setdefault(len(words), {}).setdefault(int(_joined(list(words[:, None]))[0]), []).append(item)
 
-    def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
-        """Row, item id and share of the item's windows, for all items that a text holds whole or a long stretch of."""
+    def find(self, texts: pa.Array) -> list[tuple[int, int, float, bool]]:
+        """Row, item id, share of the item's windows and whether the item is shorter than a window.
+
+        Covers all items that a text holds whole or a long stretch of.
+        """
         read = template(texts)
         words, offsets = read.words, read.offsets
         groups = defaultdict(set)
@@ -218,10 +221,10 @@ class BenchmarkIndex:
             if most < SHARE * size:
                 most = self._best_stretch(pairs, words)
             if most:
-                found.append((row, self.item_ids[item], most / size))
+                found.append((row, self.item_ids[item], most / size, False))
         return found
 
-    def _find_short(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
+    def _find_short(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float, bool]]:
         """Exact copies of the items that are shorter than a window."""
         found = []
         for count, items in self.short.items():
@@ -230,7 +233,7 @@ class BenchmarkIndex:
             held = np.isin(grams, np.array(list(items), np.uint64))
             rows = np.searchsorted(offsets, at[held], side="right") - 1
             for row, gram in set(zip(rows.tolist(), grams[held].tolist())):
-                found += [(row, self.item_ids[item], 1.0) for item in items[gram]]
+                found += [(row, self.item_ids[item], 1.0, True) for item in items[gram]]
         return found
 
     def _best_copy(self, pairs: set[tuple[int, int]], words: np.ndarray, size: int) -> int:
@@ -303,10 +306,12 @@ def benchmark_blocks(benchmark: DataFrame, most_words: int = BLOCK_WORDS):
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` for each text that holds a benchmark item or a long stretch of one.
 
-    Items under five words match wherever all their words stand in a row. Items
-    and texts without words, null texts included, match nothing.
+    Items under five words match wherever all their words stand in a row. Such
+    a match says little, since clean texts hold the words, too, and is marked by
+    ``short``. Items and texts without words, null texts included, match
+    nothing. Texts of any length are searched whole, and repeated rows each.
     """
-    kinds = "doc_id bigint, item_id bigint, share double"
+    kinds = "doc_id bigint, item_id bigint, share double, short boolean"
     spark = docs.sparkSession
     found = spark.createDataFrame([], kinds)
     for index in benchmark_blocks(benchmark):
@@ -317,15 +322,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for part in bounded_slices(batch, "text", SLICE_BYTES):
                     rows = shared.value.find(part.column("text"))
                     ids = part.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
-                    columns = [pa.array([r[i] for r in rows], k) for i, k in ((1, pa.int64()), (2, pa.float64()))]
-                    yield pa.record_batch([ids, *columns], ["doc_id", "item_id", "share"])
+                    columns = [pa.array([r[i] for r in rows], k) for i, k in ((1, pa.int64()), (2, pa.float64()), (3, pa.bool_()))]
+                    yield pa.record_batch([ids, *columns], ["doc_id", "item_id", "share", "short"])
 
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, kinds))
     return found
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text holds no benchmark item or long stretch of one."""
+    """The rows of ``docs``, with all their columns, whose text holds no benchmark item or long stretch of one.
+
+    Items under five words do not count.
+    """
     for index in benchmark_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -333,7 +341,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for part in bounded_slices(batch, "text", SLICE_BYTES):
                     keep = np.ones(part.num_rows, bool)
-                    keep[[r[0] for r in shared.value.find(part.column("text"))]] = False
+                    keep[[row for row, _, _, short in shared.value.find(part.column("text")) if not short]] = False
                     yield part.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)
@@ -341,5 +349,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that holds a benchmark item, with the items."""
-    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """Every document that holds a benchmark item of five words or more, with the items."""
+    found = contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.where("NOT short").drop("short")
