@@ -21,9 +21,10 @@ from draftwise.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 
 # Each run of characters is tried once, from its start or where the last match ended.
+# Repeated groups never give back what they took, so that long runs need no deep stack.
 _OPEN = r"(?:\G|(?<![{0}]))[{0}]++"
 PATTERNS = {
-    "email": _OPEN.format("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": _OPEN.format("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": _OPEN.format("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -78,6 +79,16 @@ FEATURES = {
 }
 
 
+_SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
+_BLOCK = 128  # more than loose spans that can overlap one span
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into short ones, so that work that grows with the square of an array stays small."""
+    last = F.floor((F.size(items) - 1) / _BLOCK).cast("int")
+    return F.when(F.size(items) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * _BLOCK + 1, _BLOCK))).otherwise(F.array())
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern, leftmost first, as structs of start, end, kind and value."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -94,10 +105,17 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         ).alias("spans"),
         (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).cast("int").alias("at"),
     )
-    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,kind:string,value:string>>")
+    none = F.from_json(F.lit("[]"), _SPANS)
     zipped = F.filter(F.arrays_zip(hits.alias("hit"), gaps.alias("gap")), lambda x: x["hit"].isNotNull())
-    start = F.struct(none.alias("spans"), F.lit(0).alias("at"))
-    return F.when(text.rlike(pattern), F.aggregate(zipped, start, span, lambda acc: acc["spans"])).otherwise(none)
+    blocks = F.transform(_blocks(zipped), lambda block: F.aggregate(block, F.struct(none.alias("spans"), F.lit(0).alias("at")), span))
+    # Each block counts from its own start; it is moved to where the last one ended.
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["kind"].alias("kind"), s["value"].alias("value"))
+    join = lambda acc, block: F.struct(
+        F.concat(acc["spans"], F.array(F.transform(block["spans"], lambda s: moved(s, acc["at"])))).alias("spans"),
+        (acc["at"] + block["at"]).alias("at"),
+    )
+    start = F.struct(F.from_json(F.lit("[]"), f"array<{_SPANS}>").alias("spans"), F.lit(0).alias("at"))
+    return F.when(text.rlike(pattern), F.aggregate(blocks, start, join, lambda acc: F.flatten(acc["spans"]))).otherwise(none)
 
 
 def _valid(span: Column) -> Column:
@@ -168,20 +186,24 @@ def with_spans(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     other span.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,kind:string,value:string>>")
+    empty = F.from_json(F.lit("[]"), _SPANS)
     base = F.when(text.rlike("[0-9@]"), exact_spans(text)).otherwise(empty)
     rows = computed_once(docs, base.alias("_found"))
     rows = computed_once(rows, _in_order(F.col("_found")).alias("_exact")).drop("_found")
-    apart = lambda s: ~F.exists(F.col("_exact"), lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))
+    meets = lambda s, x: (x["start"] < s["end"]) & (s["start"] < x["end"])
+    reach = lambda b: F.struct(b[0]["start"].alias("start"), F.array_max(F.transform(b, lambda x: x["end"])).alias("end"), b.alias("spans"))
+    rows = computed_once(rows, F.transform(_blocks(F.col("_exact")), reach).alias("_near"))
+    apart = lambda s: ~F.exists("_near", lambda b: _and_then(meets(s, b), F.exists(b["spans"], lambda x: meets(s, x))))
     before = lambda s: F.substring(text, F.greatest(s["start"] - _BEFORE + 1, F.lit(1)), F.least(s["start"], F.lit(_BEFORE)))
     personal = lambda s: _and_then(apart(s), judge.probability(s, before(s)) >= judge.threshold)
     loose = F.concat(*(matches(text, pattern, kind) for kind, pattern in LOOSE.items()))
     hint = text.rlike(r"(?i)[0-9][^a-z]{5,}[0-9]|@|[(\[]at[)\]]|\sat\s\S+\sdot\s")
     rows = computed_once(rows, F.when(hint, loose).otherwise(empty).alias("_loose"))
-    rows = computed_once(rows, F.filter("_loose", personal).alias("_found")).drop("_loose")
+    rows = computed_once(rows, F.filter("_loose", personal).alias("_found")).drop("_loose", "_near")
     # Of two added spans that overlap, the later one goes.
     rows = computed_once(rows, _in_order(F.col("_found")).alias("_sorted")).drop("_found")
-    clear = lambda s, i: ~F.exists(F.slice("_sorted", 1, i), lambda x: x["end"] > s["start"])
+    earlier = lambda i: F.slice("_sorted", F.greatest(i - _BLOCK, F.lit(0)) + 1, F.least(i, F.lit(_BLOCK)))
+    clear = lambda s, i: ~F.exists(earlier(i), lambda x: x["end"] > s["start"])
     return rows.withColumn("_added", F.filter("_sorted", clear)).drop("_sorted")
 
 
@@ -219,9 +241,14 @@ def redact(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     finish = lambda acc: F.concat(
         F.array_join(acc["text"], ""), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))
     )
-    start = F.struct(F.from_json(F.lit("[]"), "array<string>").alias("text"), F.lit(0).alias("at"))
+    start = lambda at: F.struct(F.from_json(F.lit("[]"), "array<string>").alias("text"), at.alias("at"))
     spans = _in_order(F.concat("_exact", "_added"))
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col("text"))
+
+    def add_block(acc, block):
+        done = F.aggregate(block, start(acc["at"]), step, lambda x: F.struct(F.array_join(x["text"], "").alias("text"), x["at"].alias("at")))
+        return F.transform(F.array(done), lambda x: F.struct(F.concat(acc["text"], F.array(x["text"])).alias("text"), x["at"].alias("at")))[0]
+
+    clean = F.when(F.size(spans) > 0, F.aggregate(_blocks(spans), start(F.lit(0)), add_block, finish)).otherwise(F.col("text"))
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
     return with_spans(rows, judge).select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

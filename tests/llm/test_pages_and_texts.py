@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from base64 import b32encode
 
 import pytest
@@ -71,6 +72,14 @@ def test_items_of_values_short_items_and_unspaced_scripts_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in items), (13, 3)]
 
 
+def test_short_items_are_reported_but_drop_no_text(spark):
+    docs = spark.createDataFrame([(1, "It is true that rain falls."), (2, f"True. {ITEM}")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(5, "True"), (7, ITEM)], "item_id bigint, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.short) for r in found) == [(1, 5, True), (2, 5, True), (2, 7, False)]
+    assert [r.doc_id for r in decontamination.without_contaminated(docs, items).collect()] == [1]
+
+
 def test_names_that_open_sentences_can_be_replaced(spark):
     item = "Anna buys 12 apples. Anna eats 3 apples. Anna gives 2 apples to Tom. How many apples does Anna have now?"
     texts = [item.replace("Anna", "Peter"), f"Before it, {item.replace('Anna', 'Peter')}", "Peter has 12 apples. How many apples does Anna have now?", item]
@@ -132,6 +141,15 @@ def test_exact_spans_equal_the_plain_rules(spark, judge):
         assert set(filter(None, want.split(","))) <= set(row.spans.split(","))
 
 
+def test_long_runs_of_one_kind_of_sign(spark, judge):
+    texts = {"x@" + "a." * 50_000 + "a": (1, 0), "1" * 100_000: (0, 0), "+1" + " (2)" * 30_000: (0, 0), "1.2.3.4 " * 8000: (0, 8000), "a@b.cd, " * 8000: (8000, 0)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    start = time.monotonic()
+    found = {r.doc_id: (r.n_email, r.n_ip) for r in personal_data.personal_data(docs, judge).collect()}
+    assert list(texts.values()) == [found[i] for i in range(len(texts))]
+    assert time.monotonic() - start < 60
+
+
 def test_redaction_adds_judged_spans_and_leaves_the_rest(spark, judge):
     text = "call me at (555) 123-4567 or a.b@c.de. mail: jo.doe [at] example [dot] org! on 2024-05-06 at home. then"
     docs = spark.createDataFrame([(1, text, "x"), (2, None, "y"), (3, "in 1999-2004", "z")], "doc_id bigint, text string, kind string")
