@@ -253,15 +253,28 @@ def attach_mastery(picks: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def parse_mastery_lists(payloads: DataFrame) -> DataFrame:
-    """Champions and points of each summoner's newest whole-list response."""
+    """Champions and points of each summoner's newest whole-list response, ties to the greatest body.
+
+    Lists are shuffled as champions and points with a hash of the body. Bodies
+    are compared only where different ones were fetched at the same latest time.
+    """
     lists = payloads.filter(
         F.col("champion_id").isNull() & ~failed(F.col("status"), F.col("body")) & is_json_array(F.col("body"))
+    ).select("summoner_id", "fetched_at", "body")
+    points = F.transform(parse(F.col("body"), MASTERY_LIST_SCHEMA), lambda m: F.struct(m["championId"].alias("championId"), m["championPoints"].alias("championPoints")))
+    rows = lists.select("summoner_id", "fetched_at", points.alias("points"), F.xxhash64("body").alias("hash"))
+    latest = rows.groupBy("summoner_id").agg(
+        F.max_by("points", F.struct("fetched_at", "hash")).alias("points"),
+        F.max(F.struct("fetched_at", "hash")).alias("last"),
+        F.max(F.struct("fetched_at", F.bitwise_not("hash").alias("hash"))).alias("first"),
     )
-    newest_list = lists.groupBy("summoner_id").agg(F.max(F.struct("fetched_at", "body")).alias("_b"))
-    newest_list = newest_list.select("summoner_id", "_b.body")
-    entries = newest_list.select("summoner_id", F.inline(parse(F.col("body"), MASTERY_LIST_SCHEMA)))
+    tied = F.col("last.hash") != F.bitwise_not(F.col("first.hash"))
+    ties = latest.where(tied).select("summoner_id", F.col("last.fetched_at").alias("fetched_at"))
+    settled = lists.join(ties, ["summoner_id", "fetched_at"], "left_semi").groupBy("summoner_id").agg(F.max("body").alias("body"))
+    found = latest.where(~tied).select("summoner_id", "points").unionByName(settled.select("summoner_id", points.alias("points")))
     return (
-        entries.filter(F.col("championId").isNotNull())
+        found.select("summoner_id", F.inline("points"))
+        .filter(F.col("championId").isNotNull())
         .groupBy("summoner_id", F.col("championId").alias("champion_id"))
         .agg(F.max("championPoints").alias("points"))
     )

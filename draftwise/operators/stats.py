@@ -9,10 +9,12 @@ inlines, instead of joins against one-row tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftwise.functions.slots import FAIL_COLUMNS, ROLES, WIN_COLUMNS
+from draftwise.functions.slots import FAIL_COLUMNS, ROLES, SLOT_COLUMNS, WIN_COLUMNS
 from draftwise.operators.ordering import global_rank
 from draftwise.operators.picks import to_picks
 
@@ -61,14 +63,18 @@ def fail_rates(matches: DataFrame) -> DataFrame:
 def match_totals(matches: DataFrame) -> DataFrame:
     """One row: matches, distinct games, distinct champions, picks and null picks.
 
-    A single aggregate over the picks; every match row gives exactly ten.
+    Games are counted on the match rows, before these become ten picks each;
+    only the few champion ids are counted over the picks.
     """
-    return to_picks(matches).agg(
-        (F.count(F.lit(1)) / 10).cast("bigint").alias("n_matches"),
+    nulls = reduce(lambda a, b: a + b, (F.col(c).isNull().cast("int") for c in SLOT_COLUMNS))
+    totals = matches.agg(
+        F.count(F.lit(1)).alias("n_matches"),
         F.count_distinct("game_id").alias("n_distinct_games"),
-        F.count_distinct("champion_id").alias("n_champions"),
-        F.count(F.lit(1)).alias("n_picks"),
-        F.count_if(F.col("champion_id").isNull()).alias("n_null_picks"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("n_null_picks"),
+    )
+    n_champions = to_picks(matches).select(F.count_distinct("champion_id")).scalar()
+    return totals.select(
+        "n_matches", "n_distinct_games", n_champions.alias("n_champions"), (F.col("n_matches") * 10).alias("n_picks"), "n_null_picks"
     )
 
 

@@ -45,10 +45,11 @@ def profile_ingest(spark: SparkSession, data_dir: str, keep: Callable[[str, Data
     cutoff = F.lit(as_of).cast("timestamp") if as_of is not None else lists.select(F.max("fetched_at")).scalar()
     games = keep("matchId", ing.recent_ranked(ing.ingest_match_ids(lists), accounts, cutoff).select("game_id").distinct())
 
-    parsed = ing.parse_matches(read_table(spark, data_dir, "match_payloads").join(games, "game_id", "left_semi"))
-    kept = ing.latest_valid(parsed)
+    # Responses are parsed where they are read; only those that are rejected are joined with their body.
+    parsed = ing.parse_matches(read_table(spark, data_dir, "match_payloads"))
+    kept = ing.latest_valid(parsed).join(games, "game_id", "left_semi")
     keep("match", ing.pivot_matches(kept))
-    rejected = parsed.where("outcome != 'valid'")
+    rejected = parsed.where("outcome != 'valid'").join(games, "game_id", "left_semi")
     keep("match_quarantine", rejected.select("game_id", "fetched_at", "status", "body", F.col("outcome").alias("reason")))
 
     picks = ing.player_picks(kept).select("game_id", "summoner_id", "champion_id")

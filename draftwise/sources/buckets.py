@@ -6,19 +6,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-BUCKETS = 200
-
 
 def bucketed_table(path: str) -> str:
     """Name of the catalog table that knows the buckets of the files under ``path``."""
     return f"buckets_{hashlib.sha1(path.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
     """Write ``df`` to a new folder in sorted buckets of ``key``. Tables with equally many buckets join in place.
 
     Rows are dealt by the same hash first, so that each bucket is one file.
+    There are as many buckets as the session sets for shuffles, if not given.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = df.repartition(buckets, key).write.mode("errorifexists").format("parquet")
     dealt.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(bucketed_table(path))
 
