@@ -32,7 +32,7 @@ from draftwise.sources.tables import read_table
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def _byte_signs() -> dict[str, int]:
