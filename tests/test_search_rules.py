@@ -1,6 +1,8 @@
 """Each rule of the lineup search on small made-up populations, so that a broken rule fails a test."""
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from draftwise.operators import drafts as dr
 from draftwise.operators import search as gs
@@ -82,3 +84,20 @@ def test_small_pools_are_filled_whenever_they_can_be(spark):
     assert len(rows) == 100 and {r["request_id"] for r in rows} == {1}
     assert all(r["lineup"][:2] == [2, 1] and 10 <= r["lineup"][2] < 30 for r in rows)
     assert [r["request_id"] for r in unfillable.collect()] == [2]
+
+
+@pytest.mark.parametrize("step, columns", [
+    (gs.breeding_split, ["individual_id", "breeds"]),
+    (gs.cumulative_fitness, ["individual_id", "position", "running"]),
+    (gs.mean_fitness, ["n_kept", "mean_fitness"]),
+])
+def test_a_drawn_population_is_scored_in_batches(spark, step, columns):
+    @F.pandas_udf("double")
+    def total(lineups: pd.Series) -> pd.Series:
+        return lineups.map(lambda lineup: float(sum(lineup)))
+
+    pools = _pools(spark, **{role: range(10 * k + 1, 10 * k + 9) for k, role in enumerate(dr.ROLES)})
+    drafts = spark.createDataFrame([(r, [0] * 10, list(range(10))) for r in range(3)], "request_id bigint, lineup array<int>, open_slots array<int>")
+    seeded, _ = gs.seed_population(drafts, pools, size=10)
+    scored = gs.score_population(seeded, lambda rows: rows.withColumn("fitness", total("lineup")))
+    assert len(step(scored).select("request_id", *columns).collect()) == (3 if step is gs.mean_fitness else 30)
