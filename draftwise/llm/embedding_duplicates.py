@@ -6,6 +6,8 @@ border is so near that a linked vector may live beyond it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +23,43 @@ CELL_ROWS = 2000  # vectors that a cell holds on average
 MOST_CELLS = 8192  # beyond them cells grow, and are compared in more tiles
 SAMPLE_ROWS = 20_000  # the most vectors that centres are fitted on
 HOME_ROWS, VISITOR_ROWS = 2048, 8192  # of a cell, in one tile
+BATCH_ROWS = 20_000  # the most placed vectors in one batch
+PLACED_AT_ONCE = 1 << 20  # distances from vectors to centres that a task holds
 
 FOUND = "a bigint, b bigint, links bigint"
 
 
+def _parts(rows: np.ndarray, cells: int) -> list[np.ndarray]:
+    """Rows in parts whose distances to all cells take little memory, however many cells there are."""
+    count = max(1, PLACED_AT_ONCE // max(1, cells))
+    return [rows[i : i + count] for i in range(0, len(rows), count)]
+
+
+def visited(rows: np.ndarray, middle: np.ndarray, width: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which unit ``rows`` are in which cells, and whether these are their homes, for some rows at a time.
+
+    A row visits each cell whose border with its home is nearer than ``width``.
+    """
+    start = 0
+    for part in _parts(rows, len(middle)):
+        near = part @ middle.T
+        home = near.argmax(1)
+        lengths = (middle**2).sum(1)
+        apart = np.sqrt(np.maximum(lengths[home, None] + lengths - 2 * (middle[home] @ middle.T), 0)) + 1e-7  # for rounding
+        mine = np.arange(len(home))
+        visits = near[mine, home][:, None] - near <= width * apart
+        visits[mine, home] = True
+        row, cell = np.nonzero(visits)
+        yield start + row, cell, home[row] == cell
+        start += len(part)
+
+
 def centres(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     """Unit centres of ``count`` cells by spherical k-means."""
     draw = np.random.default_rng(11)
     found = rows[draw.choice(len(rows), min(count, len(rows)), replace=False)]
     for _ in range(rounds):
-        cells = (rows @ found.T).argmax(1)
+        cells = np.concatenate([(part @ found.T).argmax(1) for part in _parts(rows, len(found))])
         sums = np.zeros_like(found)
         np.add.at(sums, cells, rows)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -117,7 +146,6 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame
         drawn = drawn.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(1.1 * SAMPLE_ROWS / count * (1 << 30)))
     sample = drawn.select("embedding").limit(SAMPLE_ROWS).toArrow().column(0).combine_chunks()
     middle = centres(_unit(sample), cells) if count else np.zeros((1, dimensions))
-    apart = np.linalg.norm(middle[:, None] - middle, axis=2)
     width = border_width(least)
 
     def place(batches):
@@ -126,19 +154,15 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame
             for length in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == length)))
                 if length == dimensions:
-                    near = _unit(part.column("embedding")) @ middle.T
-                    home = near.argmax(1)
-                    mine = np.arange(len(home))
-                    visits = near[mine, home][:, None] - near <= width * apart[home]
-                    visits[mine, home] = True
-                    row, cell = np.nonzero(visits)
-                    at_home = home[row] == cell
+                    places = visited(_unit(part.column("embedding")), middle, width)
                 else:  # rare lengths have a cell of their own
-                    row, cell = np.arange(part.num_rows), np.full(part.num_rows, -length)
-                    at_home = np.ones(len(row), bool)
-                out = part.take(pa.array(row))
-                columns = [pa.array(cell.astype(np.int64)), out["id"], out["copies"], pa.array(at_home), out["embedding"]]
-                yield pa.record_batch(columns, ["group", "id", "copies", "home", "embedding"])
+                    places = [(np.arange(part.num_rows), np.full(part.num_rows, -length), np.ones(part.num_rows, bool))]
+                for row, cell, at_home in places:
+                    for i in range(0, len(row), BATCH_ROWS):
+                        some = slice(i, i + BATCH_ROWS)
+                        out = part.take(pa.array(row[some]))
+                        columns = [pa.array(cell[some].astype(np.int64)), out["id"], out["copies"], pa.array(at_home[some]), out["embedding"]]
+                        yield pa.record_batch(columns, ["group", "id", "copies", "home", "embedding"])
 
     kinds = f"group bigint, id bigint, copies bigint, home boolean, embedding {dict(distinct.dtypes)['embedding']}"
 

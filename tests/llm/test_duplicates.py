@@ -1,5 +1,7 @@
 """Links and components against brute force, with copies, ties and odd rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -92,3 +94,17 @@ def test_long_chains_are_one_component(spark, scratch_dir):
 def test_empty_tables(spark):
     assert near_duplicates.linked_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
     assert embedding_duplicates.linked_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_vectors_find_their_cells_in_little_memory():
+    draw = np.random.default_rng(3)
+    unit = lambda n: (x := draw.normal(size=(n, 16))) / np.linalg.norm(x, axis=1, keepdims=True)
+    rows, middle = unit(5000), unit(3000)
+    tracemalloc.start()
+    homes = 0
+    for row, cell, at_home in embedding_duplicates.visited(rows, middle, 0.01):
+        assert (cell[at_home] == (rows[row[at_home]] @ middle.T).argmax(1)).all()
+        homes += at_home.sum()
+    assert homes == len(rows)
+    assert tracemalloc.get_traced_memory()[1] < 80e6  # all distances at once take 120 MB
+    tracemalloc.stop()
