@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.sql import functions as F
 
 from draftwise.plans import catalog, drafts, models
 
@@ -188,3 +189,18 @@ def test_candidate_ranking_agrees_with_recommendation(spark, sf_small):
         rows.sort()
         assert [k for k, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
         assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:]))
+
+
+def test_the_network_is_fitted_in_few_passes(spark):
+    flags = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: (F.xxhash64("id", i) % 2 == 0).cast("double"))
+    rows = spark.range(6000, numPartitions=4).select(flags.alias("features"))
+    own, other = (F.aggregate(F.slice("features", start, 20), F.lit(0.0), lambda a, b: a + b) for start in (1, 251))
+    rows = rows.cache().select((own > other).cast("double").alias("label"), "features").cache()
+    spark.sparkContext.setJobGroup("fit", "")
+    try:
+        model = models.mdl.fit_team_model(rows)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    scored = models.mdl.positive_probability(model, rows)
+    assert scored.agg(F.avg(((F.col("p1") > 0.5) == (F.col("label") == 1)).cast("double"))).first()[0] > 0.85
