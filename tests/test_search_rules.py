@@ -1,5 +1,6 @@
 """Each rule of the lineup search on small made-up populations, so that a broken rule fails a test."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from draftwise.operators import drafts as dr
 from draftwise.operators import search as gs
 from draftwise.operators.catalog import TraitLookup, load_catalog
+from draftwise.operators.models import distinct_lineups
 
 POPULATION = (
     "request_id bigint, individual_id bigint, cohort string, lineup array<int>, fitness double, open_slots array<int>"
@@ -101,3 +103,9 @@ def test_a_drawn_population_is_scored_in_batches(spark, step, columns):
     seeded, _ = gs.seed_population(drafts, pools, size=10)
     scored = gs.score_population(seeded, lambda rows: rows.withColumn("fitness", total("lineup")))
     assert len(step(scored).select("request_id", *columns).collect()) == (3 if step is gs.mean_fitness else 30)
+
+
+def test_repeated_lineups_are_scored_once():
+    lineups = np.array([[2] * 10, [1] * 10, [2] * 10, [1] * 9 + [3]], np.int32)
+    first, place = distinct_lineups(lineups)
+    assert len(first) == 3 and (lineups[first][place] == lineups).all()
