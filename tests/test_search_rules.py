@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,12 @@ def test_repeated_lineups_are_scored_once():
     lineups = np.array([[2] * 10, [1] * 10, [2] * 10, [1] * 9 + [3]], np.int32)
     first, place = distinct_lineups(lineups)
     assert len(first) == 3 and (lineups[first][place] == lineups).all()
+
+
+def test_open_slots_are_filled_by_whole_batches(spark):
+    pools = _pools(spark, top=[1, 2, 3, 4], jug=[2, 3], mid=[9], bot=[9], sup=[5])
+    fill = gs._slot_filler(pools).func
+    asked = [[0, 0, *range(40, 48)], [1, 0, 2, *range(40, 47)], [40, 41, 0, 0, *range(50, 56)]]
+    numbers = [[2, -1, *[0] * 8], [0, 7, *[0] * 8], [0] * 10]
+    found = fill(pa.array(asked, pa.list_(pa.int32())), pa.array(numbers, pa.list_(pa.int64()))).to_pylist()
+    assert found == [[3, 2, *range(40, 48)], [1, 3, 2, *range(40, 47)], None]
