@@ -204,3 +204,8 @@ def test_the_network_is_fitted_in_few_passes(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     scored = models.mdl.positive_probability(model, rows)
     assert scored.agg(F.avg(((F.col("p1") > 0.5) == (F.col("label") == 1)).cast("double"))).first()[0] > 0.85
+
+
+def test_examples_come_as_bits_too(spark, sf_small):
+    rows = models._training_rows(spark, sf_small).limit(200).collect()
+    assert rows and all(r["flags"] == np.packbits(np.array(r["features"], np.uint8)).tobytes() for r in rows)
