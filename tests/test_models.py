@@ -209,3 +209,9 @@ def test_the_network_is_fitted_in_few_passes(spark):
 def test_examples_come_as_bits_too(spark, sf_small):
     rows = models._training_rows(spark, sf_small).limit(200).collect()
     assert rows and all(r["flags"] == np.packbits(np.array(r["features"], np.uint8)).tobytes() for r in rows)
+
+
+def test_large_inputs_are_fitted_in_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(models.feat, "TASK_ROWS", 20)
+    rows = models._training_rows(spark, sf_small)
+    assert rows.select("label").rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
