@@ -119,3 +119,8 @@ def test_open_slots_are_filled_by_whole_batches(spark):
     numbers = [[2, -1, *[0] * 8], [0, 7, *[0] * 8], [0] * 10]
     found = fill(pa.array(asked, pa.list_(pa.int32())), pa.array(numbers, pa.list_(pa.int64()))).to_pylist()
     assert found == [[3, 2, *range(40, 48)], [1, 3, 2, *range(40, 47)], None]
+
+
+@pytest.mark.parametrize("step", [gs.halve_offspring, gs.survive])
+def test_tournaments_do_not_gather_lineups(spark, step):
+    assert "Aggregate" not in step(_population(spark, range(10)))._jdf.queryExecution().toString()
