@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +50,22 @@ def read_id_column(spark: SparkSession, path: str, index: int, as_long: bool = F
 _FIELD = r'(?s),(?:"(?:[^"\\]++|""|\\.)*+"|[^,"][^,]*+|)(?=,|\z)'
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``, the values of each line; null where its quotes don't match."""
+    text = F.when(F.col("line").startswith("\ufeff"), F.substring("line", 2, 2**31 - 1)).otherwise(F.col("line"))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(0))
+    unquoted = lambda f: F.regexp_replace(F.regexp_extract(f, '(?s)"(.*)"', 1), r'""|\\"', '"')
+    value = lambda f: F.when(f.startswith(',"'), unquoted(f)).otherwise(F.substring(f, 2, 2**31 - 1))
+    quoted = F.when(F.concat_ws("", raw) == F.concat(F.lit(","), text), F.transform(raw, value))
+    return computed_once(lines, F.when(F.col("line").contains('"'), quoted).otherwise(F.split(text, ",", -1)).alias("_fields"))
+
+
+def _holds(text: Column, columns: dict[str, tuple[str, str]]) -> Column:
+    """Whether a text holds all names in lower case, as every header does; few other lines do, so few are taken apart."""
+    parts = {part for source, _ in columns.values() for part in source.lower().split('"')}
+    return reduce(Column.__and__, [text.contains(part) for part in sorted(parts)])
+
+
 def read_typed_csv(spark: SparkSession, paths: list[str], columns: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """Read header CSV files as typed rows, and set damaged lines aside.
 
@@ -59,28 +77,27 @@ def read_typed_csv(spark: SparkSession, paths: list[str], columns: dict[str, tup
     damaged lines: ``source_file, line, reason``. Fields hold no line ends.
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
-    text = F.concat(F.lit(","), F.regexp_replace("line", "^\ufeff", ""))
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0))
-    unquoted = lambda f: F.regexp_replace(F.regexp_extract(f, '(?s)"(.*)"', 1), r'""|\\"', '"')
-    value = lambda f: F.when(f.startswith(',"'), unquoted(f)).otherwise(F.substring(f, 2, 2**31 - 1))
-    fields = F.when(F.concat_ws("", raw) == text, F.transform(raw, value))
-    lines = computed_once(lines.where("line != ''"), fields.alias("_fields"))
-
+    lines = lines.where("line != ''")
     names = F.transform("_fields", lambda f: F.lower(F.trim(f)))
     wanted = F.array(*[F.lit(source.lower()) for source, _ in columns.values()])
-    is_header = F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False))
-    headers = lines.where(is_header).groupBy("source_file").agg(F.min(names).alias("_names"))
-    rows = lines.where(~is_header).join(headers, "source_file", "left")
+    is_header = _holds(F.lower("line"), columns) & F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False))
+
+    # One row per file, so every task gets them all and the lines of a file stay spread.
+    headers = _with_fields(lines.where(_holds(F.lower("line"), columns))).where(is_header).groupBy("source_file").agg(F.min(names).alias("_names"))
+    places = [F.array_position("_names", source.lower()).cast("int").alias(f"_at_{i}") for i, (source, _) in enumerate(columns.values())]
+    headers = headers.select("source_file", F.size("_names").alias("_width"), *places)
+    rows = _with_fields(lines).where(~is_header).join(F.broadcast(headers), "source_file", "left")
 
-    width, found = F.size("_names"), F.size("_fields")
+    width, found = F.col("_width"), F.size("_fields")
     one_more = (found == width + 1) & (F.element_at("_fields", -1) == "")
-    field = lambda source: F.nullif(F.get("_fields", F.array_position("_names", source.lower()).cast("int") - 1), F.lit(""))
+    at = {source: F.col(f"_at_{i}") for i, (source, _) in enumerate(columns.values())}
+    field = lambda source: F.nullif(F.get("_fields", at[source] - 1), F.lit(""))
     bad_values = [
         F.when(field(source).isNotNull() & field(source).try_cast(kind).isNull(), F.lit(f"bad_value:{name}"))
         for name, (source, kind) in columns.items()
     ]
     reason = (
-        F.when(F.col("_names").isNull(), F.lit("no_header"))
+        F.when(width.isNull(), F.lit("no_header"))
         .when(F.col("_fields").isNull(), F.lit("bad_quotes"))
         .when((found != width) & ~one_more, F.concat(found, F.lit("_fields_instead_of_"), width))
         .otherwise(F.coalesce(*bad_values))

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from draftwise.operators.rosters import participant_outcomes
 from draftwise.plans import archive
@@ -48,6 +49,22 @@ def test_long_quoted_fields(read):
     assert sound == [(1, '"x' * 50_000, None)]
 
 
+def test_lines_of_one_file_stay_spread(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w") as out:
+        out.write("id,name,rate\n" + "".join(f"{i},a,1\n" for i in range(5_000)))
+    changed = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        sound, _ = read_typed_csv(spark, [f"{scratch_dir}/a.csv"], COLUMNS)
+        tasks = sound.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(n for _, n in tasks) == 5_000 and max(n for _, n in tasks) < 2_000
+
+
 def test_imported_tables_serve_jobs_and_join_in_place(spark, sf_small, scratch_dir):
     files = {}
     for name in ("champions", "participants"):
