@@ -169,3 +169,11 @@ def test_stream_stats_follow_the_newest_fetch(spark, scratch_dir, newest_first):
     assert stats == {c: (1, 0) if c <= 15 else (0, 1) for c in range(11, 21)}
     table = stream.match_table(spark, root).collect()
     assert [(r["game_id"], r["win_top"]) for r in table] == [(7, 11)]
+
+
+def test_champions_of_a_game_are_looked_up_together(spark):
+    champs = _champions(spark, range(1, 21))
+    pairs = spark.createDataFrame([(1, 20), (1, 21), (None, 2), (None, 21), (0, 0)], "a int, b int")
+    found = pairs.select(TraitLookup(load_catalog(champs)).all_known(["a", "b"])).collect()
+    assert [x for x, in found] == [True, False, False, False, False]
+    assert pairs.where(TraitLookup(load_catalog(champs.limit(0))).all_known(["a", "b"])).isEmpty()
